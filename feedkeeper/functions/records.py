@@ -11,7 +11,7 @@ map entries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECORD_TYPE = "map<string,variant>"
@@ -59,33 +59,65 @@ def vtype(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_string(value: Column) -> Column:
-    return F.coalesce(vtype(value) == F.lit("STRING"), F.lit(False))
+def with_fields(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Materialise variant values (``_v_<name>``) and their JSON types
+    (``_t_<name>``) as columns, so each is computed once per row and the rules
+    refer to cheap column references."""
+    df = df.withColumns({f"_v_{k}": c for k, c in fields.items()})
+    return df.withColumns({f"_t_{k}": vtype(F.col(f"_v_{k}")) for k in fields})
 
 
-def is_object(value: Column) -> Column:
-    return F.coalesce(vtype(value).startswith("OBJECT"), F.lit(False))
+def top_fields(df: DataFrame, keys: list[str], rec: str = "rec", prefix: str = "") -> DataFrame:
+    """``with_fields`` for top-level keys of the record map."""
+    return with_fields(df, {prefix + k: field(F.col(rec), k) for k in keys})
 
 
-def is_array(value: Column) -> Column:
-    return F.coalesce(vtype(value).startswith("ARRAY"), F.lit(False))
+def fv(name: str) -> Column:
+    return F.col(f"_v_{name}")
 
 
-def is_number(value: Column) -> Column:
-    return F.coalesce(vtype(value).rlike(_NUMERIC_TYPE), F.lit(False))
+def ft(name: str) -> Column:
+    return F.col(f"_t_{name}")
 
 
-def string_value(value: Column) -> Column:
+def drop_fields(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_v_") or c.startswith("_t_") or c.startswith("_x_")])
+
+
+def is_string(value: Column, t: Column | None = None) -> Column:
+    t = vtype(value) if t is None else t
+    return F.coalesce(t == F.lit("STRING"), F.lit(False))
+
+
+def is_object(value: Column, t: Column | None = None) -> Column:
+    t = vtype(value) if t is None else t
+    return F.coalesce(t.startswith("OBJECT"), F.lit(False))
+
+
+def is_array(value: Column, t: Column | None = None) -> Column:
+    t = vtype(value) if t is None else t
+    return F.coalesce(t.startswith("ARRAY"), F.lit(False))
+
+
+def is_number(value: Column, t: Column | None = None) -> Column:
+    t = vtype(value) if t is None else t
+    return F.coalesce(t.rlike(_NUMERIC_TYPE), F.lit(False))
+
+
+def string_value(value: Column, t: Column | None = None) -> Column:
     """The content of a JSON string; NULL for any other type."""
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
+    return F.when(is_string(value, t), F.try_variant_get(value, "$", "string"))
 
 
-def text(value: Column) -> Column:
+def text(value: Column, t: Column | None = None) -> Column:
     """A JSON value as text: a string's content, a number as Python prints the
-    parsed value (2.0 stays ``2.0``), other JSON as compact JSON text, null as NULL."""
-    t = vtype(value)
+    parsed value (2.0 stays ``2.0``), other JSON as compact JSON text, null as NULL.
+
+    Pass materialised columns (``fv``/``ft``): the value is referenced several times.
+    """
+    t = vtype(value) if t is None else t
     return (
-        F.when(value.isNull() | json_null(value), F.lit(None).cast("string"))
+        F.when(value.isNull() | (t == F.lit("VOID")), F.lit(None).cast("string"))
         .when(t == "STRING", F.try_variant_get(value, "$", "string"))
         .when(t.rlike(_WHOLE_FLOAT_TYPE), F.concat(value.cast("string"), F.lit(".0")))
         .when(t.startswith("OBJECT") | t.startswith("ARRAY"), F.to_json(value))
@@ -93,24 +125,29 @@ def text(value: Column) -> Column:
     )
 
 
-def truthy(value: Column) -> Column:
+def truthy(value: Column, t: Column | None = None) -> Column:
     """Python truthiness of a JSON value; absent and null are falsy."""
-    t = vtype(value)
+    t = vtype(value) if t is None else t
     return F.coalesce(
-        F.when(value.isNull() | json_null(value), F.lit(False))
+        F.when(value.isNull() | (t == F.lit("VOID")), F.lit(False))
         .when(t == "STRING", F.try_variant_get(value, "$", "string") != F.lit(""))
         .when(t == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
         .when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(value, "$", "double") != F.lit(0.0))
-        .when(t.startswith("ARRAY"), F.to_json(value) != F.lit("[]"))
+        .when(t.startswith("ARRAY"), ~t.startswith("ARRAY<VOID>") | (F.to_json(value) != F.lit("[]")))
         .when(t.startswith("OBJECT"), t != F.lit("OBJECT<>"))
         .otherwise(F.lit(True)),
         F.lit(False),
     )
 
 
-def array_items(value: Column) -> Column:
+def null_or_absent(value: Column, t: Column | None = None) -> Column:
+    t = vtype(value) if t is None else t
+    return value.isNull() | F.coalesce(t == F.lit("VOID"), F.lit(False))
+
+
+def array_items(value: Column, t: Column | None = None) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for other types."""
-    return F.when(is_array(value), F.try_variant_get(value, "$", "array<variant>"))
+    return F.when(is_array(value, t), F.try_variant_get(value, "$", "array<variant>"))
 
 
 def first_entry_value(rec: Column, key_test) -> Column:
@@ -121,7 +158,9 @@ def first_entry_value(rec: Column, key_test) -> Column:
 
 
 def numeric_text(text_col: Column) -> Column:
-    """Text that holds a finite decimal number, else NULL (NaN and infinity are not)."""
+    """Text that holds a finite decimal number, else NULL (NaN and infinity are not).
+
+    Pass a column reference: the text is referenced twice."""
     return F.when(text_col.rlike(DECIMAL_TEXT), F.trim(text_col, F.lit(" \t\r\n")))
 
 

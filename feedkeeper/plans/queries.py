@@ -15,10 +15,13 @@ from feedkeeper.functions import records as R
 from feedkeeper.functions.pseudonym import pseudonymous_email as pseudonym_of
 from feedkeeper.operators import costs as C
 from feedkeeper.operators import dimensions as D
+from feedkeeper.operators import erasure as E
 from feedkeeper.operators import normalize as N
 from feedkeeper.operators import stats as S
 from feedkeeper.operators import validation as V
 from feedkeeper.sources import feeds
+from feedkeeper.plans import jobs as J
+from feedkeeper.session import new_work_dir
 from feedkeeper.sources.tables import Tables
 
 
@@ -299,3 +302,229 @@ def error_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymous_email(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).customer_store.select("id", pseudonym_of(F.col("id")).alias("pseudonym"))
+
+
+# ----------------------------------------------------------------- erasure
+
+# Default parameters of the parameterised reports.
+DEFAULT_RUN_DATE = "2026-03-16"
+DEFAULT_HOURLY_RUN = ("2026-03-15", 0)
+
+
+def _requests(t: Tables, start=None, end=None) -> DataFrame:
+    return V.validate_erasure_requests(t.prepared("erasure_feed", start, end))
+
+
+def _span(t: Tables) -> tuple[str, str]:
+    """Backfill range of a folder: its first feed date to the day after its last,
+    so the last day's requests are applied too."""
+    import datetime as dt
+    first, last = t.date_span
+    return first, (dt.date.fromisoformat(last) + dt.timedelta(days=1)).isoformat()
+
+
+def due_erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return E.due_requests(Tables(spark, folder).prepared("erasure_feed"))
+
+
+def match_erasure_targets(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    reqs = E.request_rows(_requests(t))
+    return E.match_targets(t.customer_store, reqs)
+
+
+def anonymize_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    targets = E.match_targets(t.customer_store, E.request_rows(_requests(t)))
+    return E.anonymize_targets(t.customer_store, targets).select(
+        "id", "first_name", "last_name", "email", "_anonymized", "_anonymized_at")
+
+
+def erasure_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests applied one at a time, in arrival order, to the stored customers."""
+    t = Tables(spark, folder)
+    reqs = E.request_rows(_requests(t), F.lit(E.FAR_FUTURE))
+    pairs = E.counted_pairs(E.store_versions(t.customer_store), reqs)
+    return E.outcomes(reqs, pairs).select("source_path", "line_no", "outcome", "records_anonymized")
+
+
+def erasure_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Erasure counts as a backfill over the folder's dates files them, under each request's date and hour."""
+    t = Tables(spark, folder)
+    start, end = _span(t)
+    return J.history_for(t, start, end).erasure_stats()
+
+
+def customer_store_as_of(spark: SparkSession, folder: str, date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The customer store as the daily runs from the first feed date leave it at the end of ``date``."""
+    t = Tables(spark, folder)
+    start, _ = _span(t)
+    store = J.history_for(t, start, date).final_store()
+    return store.select("id", "first_name", "last_name", "email", "_errors", "_anonymized")
+
+
+def _masked_final(t: Tables) -> tuple[J.History, DataFrame]:
+    start, end = _span(t)
+    hist = J.history_for(t, start, end)
+    masked = hist.final_store().where(F.col("_anonymized")).select("id")
+    return hist, masked
+
+
+def resent_after_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose masked row a later re-sent record replaced, restoring personal data."""
+    t = Tables(spark, folder)
+    hist, _ = _masked_final(t)
+    masked_groups = (hist.pairs.where("counts").groupBy("id", "version")
+                     .agg(F.min("effective_date").alias("masked_on")))
+    spans = hist.versions.select("id", "version", F.col("vend").alias("resent_on"))
+    replaced = masked_groups.join(spans, ["id", "version"]).where(F.col("resent_on").isNotNull())
+    first = replaced.groupBy("id").agg(F.min(F.struct("masked_on", "resent_on")).alias("_f"))
+    final = hist.final_store().select("id", F.col("_anonymized"))
+    return (first.join(final, "id", "left")
+            .select("id", "_f.masked_on", "_f.resent_on",
+                    F.coalesce(F.col("_anonymized"), F.lit(False)).__invert__().alias("unmasked_at_end")))
+
+
+def mask_customer_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean customer output with the final store's masking applied."""
+    t = Tables(spark, folder)
+    _, masked = _masked_final(t)
+    clean = V.validate_customers(t.prepared("customer_feed")).where(F.size("_errors") == 0)
+    rec = F.col("rec")
+    rows = clean.select("source_path", "line_no", R.text(R.field(rec, "id")).alias("id"),
+                        R.text(R.field(rec, "first_name")).alias("first_name"),
+                        R.text(R.field(rec, "last_name")).alias("last_name"),
+                        R.text(R.field(rec, "email")).alias("email"))
+    j = rows.join(masked.withColumn("masked", F.lit(True)), "id", "left") \
+        .withColumn("masked", F.coalesce("masked", F.lit(False)))
+    return E.mask(j, F.col("masked")).select("source_path", "line_no", "id", "first_name", "last_name", "email",
+                                             "masked")
+
+
+def erased_pii_residue(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines still holding the original personal data of customers masked in the final store."""
+    t = Tables(spark, folder)
+    _, masked = _masked_final(t)
+    rec = F.col("rec")
+    lines = (feeds.prepare(t.customer_feed, hours_only=False).where(F.col("is_object"))
+             .select("source_path", "line_no", R.text(R.field(rec, "id")).alias("id"),
+                     R.text(R.field(rec, "first_name")).alias("first_name"),
+                     R.text(R.field(rec, "last_name")).alias("last_name"),
+                     R.text(R.field(rec, "email")).alias("email")))
+    j = lines.join(masked, "id", "left_semi")
+    masked_email = pseudonym_of(F.col("id"))
+    fields = F.array_compact(F.array(
+        F.when(~F.coalesce(F.col("first_name") == F.lit("ANONYMIZED"), F.lit(False)), F.lit("first_name")),
+        F.when(~F.coalesce(F.col("last_name") == F.lit("ANONYMIZED"), F.lit(False)), F.lit("last_name")),
+        F.when(~F.coalesce(F.col("email") == masked_email, F.lit(False)), F.lit("email"))))
+    return j.select("source_path", "line_no", "id", fields.alias("fields")).where(F.size("fields") > 0)
+
+
+def customer_history_stats(t: Tables, start: str, end: str) -> DataFrame:
+    return J.history_for(t, start, end).erasure_stats()
+
+
+def stats_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    start, end = _span(t)
+    stats = S.partition_stats([validated_customers(t), validated_products(t), validated_transactions(t)])
+    return S.stats_rollup(stats, J.history_for(t, start, end).erasure_stats())
+
+
+def backfill(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None,
+             hour: int | None = None) -> DataFrame:
+    """Run the daily job over the folder's whole date range (or ``start``..``end``),
+    writing every output, and return the final daily roll-up."""
+    t = Tables(spark, folder)
+    s0, e0 = _span(t)
+    out = J.Outputs(spark, new_work_dir(spark, "backfill"))
+    return J.run_days(spark, t, out, start or s0, end or e0, hour)
+
+
+def daily_batch(spark: SparkSession, folder: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """The daily run for ``run_date`` after the runs of every earlier date: roll-up
+    rows of the previous day (with its erasure counts) and of the run date."""
+    t = Tables(spark, folder)
+    start, _ = _span(t)
+    out = J.Outputs(spark, new_work_dir(spark, "daily"))
+    rollup = J.run_days(spark, t, out, start, run_date)
+    prev = J._day_before(run_date)
+    return rollup.where(F.col("date").isin(F.lit(prev).cast("date"), F.lit(run_date).cast("date")))
+
+
+def hourly_batch(spark: SparkSession, folder: str, run_date: str = DEFAULT_HOURLY_RUN[0],
+                 hour: int = DEFAULT_HOURLY_RUN[1]) -> DataFrame:
+    t = Tables(spark, folder)
+    start, _ = _span(t)
+    out = J.Outputs(spark, new_work_dir(spark, "hourly"))
+    J.process_products(spark, t.product_feed, t.product_store, out, run_date, run_date, hour)
+    J.process_customers(spark, t.customer_feed, t.customer_store, out, run_date, run_date, hour)
+    J.process_transactions(spark, t.txn_feed, t.product_feed, t.product_store, t.customer_store, out,
+                           run_date, run_date, hour)
+    return J.hourly_rollup(t, start, run_date, hour)
+
+
+# ----------------------------------------------------------------- jobs with outputs
+
+def process_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = J.Outputs(spark, new_work_dir(spark, "customers"))
+    return J.process_customers(spark, t.customer_feed, t.customer_store, out)
+
+
+def process_products(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = J.Outputs(spark, new_work_dir(spark, "products"))
+    return J.process_products(spark, t.product_feed, t.product_store, out)
+
+
+def process_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = J.Outputs(spark, new_work_dir(spark, "transactions"))
+    return J.process_transactions(spark, t.txn_feed, t.product_feed, t.product_store, t.customer_store, out)
+
+
+def apply_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = J.Outputs(spark, new_work_dir(spark, "erasure"))
+    return J.apply_erasure(spark, t.erasure_feed, t.customer_store, out)
+
+
+def sink_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean customer partitions written by the customer job (twice, to show a rerun
+    replaces them), read back."""
+    t = Tables(spark, folder)
+    out = J.Outputs(spark, new_work_dir(spark, "sink-valid"))
+    for _ in range(2):
+        J.process_customers(spark, t.customer_feed, t.customer_store, out)
+    df = J.read_clean(spark, out, "customers", "id string, first_name string, last_name string, email string")
+    return df.select("date", "hour", "id", "first_name", "last_name", "email")
+
+
+def sink_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    out = J.Outputs(spark, new_work_dir(spark, "sink-quarantine"))
+    for _ in range(2):
+        J.process_customers(spark, t.customer_feed, t.customer_store, out)
+    q = J.read_quarantine(spark, out, "customers")
+    return q.select("date", "hour", F.col("_source_path").alias("source_path"), F.col("_line_no").alias("line_no"),
+                    "_errors")
+
+
+def sink_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-partition statistics of all four feeds as the backfill writes them, read back."""
+    t = Tables(spark, folder)
+    s0, e0 = _span(t)
+    out = J.Outputs(spark, new_work_dir(spark, "sink-stats"))
+    J.run_days(spark, t, out, s0, e0)
+    parts = []
+    for ds in ["customers", "products", "transactions"]:
+        parts.append(spark.read.schema(f"{J.STATS_SCHEMA}, date date").json(out.stats(ds))
+                     .select("dataset", "date", "hour", "processed", "valid", "invalid"))
+    er = (spark.read.schema(f"{J.ERASURE_STATS_SCHEMA}, date date").json(out.stats("erasure-requests"))
+          .select(F.lit("erasure-requests").alias("dataset"), "date", "hour", "processed",
+                  F.col("successful").alias("valid"), F.col("failed").alias("invalid")))
+    res = er
+    for p in parts:
+        res = res.unionByName(p)
+    return res
