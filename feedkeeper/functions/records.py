@@ -59,12 +59,25 @@ def vtype(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def materialize(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add columns that are computed exactly once per row.
+
+    The optimizer substitutes a projected expression into every filter and
+    projection that refers to it; a rule that refers to a parsed field many
+    times would re-parse it each time and outgrow the generated-code limit.
+    Emitting the values through a one-row ``inline`` keeps them as opaque
+    columns: filters above stay above, and later rules see plain references.
+    """
+    row = F.struct(*[c.alias(k) for k, c in cols.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def with_fields(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Materialise variant values (``_v_<name>``) and their JSON types
     (``_t_<name>``) as columns, so each is computed once per row and the rules
     refer to cheap column references."""
-    df = df.withColumns({f"_v_{k}": c for k, c in fields.items()})
-    return df.withColumns({f"_t_{k}": vtype(F.col(f"_v_{k}")) for k in fields})
+    df = materialize(df, {f"_v_{k}": c for k, c in fields.items()})
+    return materialize(df, {f"_t_{k}": vtype(F.col(f"_v_{k}")) for k in fields})
 
 
 def top_fields(df: DataFrame, keys: list[str], rec: str = "rec", prefix: str = "") -> DataFrame:

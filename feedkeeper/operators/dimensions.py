@@ -125,7 +125,7 @@ def customer_versions(store: DataFrame, customers: DataFrame) -> DataFrame:
     offset by the counts of the id's earlier files, so even an id present in
     a third of all records is never sorted in one task.
     """
-    rows = customer_rows(customers)
+    rows = customer_rows(customers).withColumns({"hour": F.col("_order.k1"), "hour_len": F.col("_order.k2")})
     file_key = ["id", "date", "hour", "hour_len", "source_path"]
     in_file = rows.withColumn(
         "_n", F.row_number().over(Window.partitionBy(*file_key).orderBy("line_no")))

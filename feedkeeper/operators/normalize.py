@@ -92,13 +92,18 @@ def flat_fields(rec: Column) -> tuple[Column, Column, Column]:
 
 def normalize(df: DataFrame) -> DataFrame:
     """Add ``normalized, transaction_id, customer_id, sku, quantity, total_cost,
-    item_count`` to a parsed transaction feed (``rec`` from the record parser)."""
+    item_count`` to a parsed transaction feed (``rec`` from the record parser).
+
+    The work is staged: the shape tests and the first line item are
+    materialised once per row, then the five fields, so no stage refers to a
+    re-computed parse of the record.
+    """
     rec = F.col("rec")
     canonical = _all_canonical(rec)
     tid, resolved = transaction_id(rec)
     arr, _, has_items = item_source(rec)
     has_sku = R.present(rec, "sku")
-    work = df.withColumns({
+    work = R.materialize(df, {
         "_canon": canonical,
         "_item": F.try_element_at(arr, F.lit(1)),
         "_n_items": F.size(arr),
@@ -113,7 +118,7 @@ def normalize(df: DataFrame) -> DataFrame:
     def pick(canon_val: Column, norm_val: Column) -> Column:
         return F.when(ok, F.when(canon, canon_val).otherwise(norm_val))
 
-    out = work.withColumns({
+    out = R.materialize(work, {
         "normalized": F.coalesce(ok, F.lit(False)),
         "transaction_id": pick(R.text(R.field(rec, "transaction_id")), tid),
         "customer_id": pick(R.text(R.field(rec, "customer_id")), customer_id(rec)),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import layout
-from feedkeeper.functions.records import parse_record
+from feedkeeper.functions.records import materialize, parse_record
 
 FEED_COLUMNS = ["source_path", "feed_date", "feed_hour", "line_no", "line"]
 
@@ -62,7 +62,7 @@ def with_layout(feed: DataFrame) -> DataFrame:
 
 def parsed(feed: DataFrame) -> DataFrame:
     """Add ``rec`` (the record map, NULL unless the line is one JSON object) and ``is_object``."""
-    return feed.withColumn("rec", parse_record(F.col("line"))).withColumn("is_object", F.col("rec").isNotNull())
+    return materialize(feed, {"rec": parse_record(F.col("line"))}).withColumn("is_object", F.col("rec").isNotNull())
 
 
 def hour_folders(feed: DataFrame) -> DataFrame:
