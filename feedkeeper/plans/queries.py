@@ -16,6 +16,8 @@ from feedkeeper.functions.pseudonym import pseudonymous_email as pseudonym_of
 from feedkeeper.operators import costs as C
 from feedkeeper.operators import dimensions as D
 from feedkeeper.operators import erasure as E
+from feedkeeper.operators import messages as MSG
+from feedkeeper.operators import metrics as M
 from feedkeeper.operators import normalize as N
 from feedkeeper.operators import stats as S
 from feedkeeper.operators import validation as V
@@ -528,3 +530,48 @@ def sink_stats(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts:
         res = res.unionByName(p)
     return res
+
+
+# ----------------------------------------------------------------- metrics
+
+def running_counters(spark: SparkSession, folder: str) -> DataFrame:
+    return M.running_counters(Tables(spark, folder).run_metrics)
+
+
+def duration_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return M.duration_histogram(Tables(spark, folder).run_metrics)
+
+
+def processing_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return M.processing_rate(Tables(spark, folder).run_metrics)
+
+
+def latency_p95(spark: SparkSession, folder: str) -> DataFrame:
+    return M.latency_p95(Tables(spark, folder).run_metrics)
+
+
+def latency_p95_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return M.latency_p95_approx(Tables(spark, folder).run_metrics)
+
+
+# ----------------------------------------------------------------- messages
+
+def _all_parsed_feeds(t: Tables) -> DataFrame:
+    """Every line of the four feeds, parsed (all folders, stray hours included)."""
+    out = None
+    for feed in t.all_feeds():
+        df = feeds.parsed(feed)
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def message_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return MSG.message_keys(_all_parsed_feeds(Tables(spark, folder)))
+
+
+def publish_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return MSG.publish_messages(_all_parsed_feeds(Tables(spark, folder)))
+
+
+def lineage_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return MSG.lineage_columns(Tables(spark, folder).feed_messages)
