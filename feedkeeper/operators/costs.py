@@ -115,11 +115,15 @@ def reconcile_costs(txns: DataFrame, dim: DataFrame, store: DataFrame, products:
     return cost_check(priced)
 
 
-def transaction_errors(txns: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
+def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame | None,
+                       products: DataFrame | None, pricer=None) -> DataFrame:
     """Add ``_errors`` and ``sku_found`` to every normalised transaction line.
 
     Order: ``Invalid JSON``, ``Could not normalize ...``, missing fields (and
-    nothing more), then the cost check when the SKU is found.
+    nothing more), then the cost check when the SKU is found.  Prices come
+    from the day's dimension (``priced_keys``) or, when given, from
+    ``pricer``: a function from distinct (date, sku) keys to
+    ``date, sku, found, price``.
     """
     missing = V._errors(*[F.when(F.col(c).isNull(), F.lit(V.MISSING + c))
                           for c in ["transaction_id", "customer_id", "sku", "quantity", "total_cost"]])
@@ -129,7 +133,8 @@ def transaction_errors(txns: DataFrame, dim: DataFrame, store: DataFrame, produc
     rest = base.where(~comp | comp.isNull()).withColumns({
         "found": F.lit(None).cast("boolean"), "price": F.lit(None).cast("string")})
     keys = to_check.select("date", "sku").distinct()
-    priced = to_check.join(priced_keys(keys, dim, store, products), ["date", "sku"], "left")
+    prices = pricer(keys) if pricer is not None else priced_keys(keys, dim, store, products)
+    priced = to_check.join(prices, ["date", "sku"], "left")
     checked = cost_check(priced.withColumn("found", F.coalesce("found", F.lit(False))))
     cost_err = F.when(F.col("found") & (F.col("status") != "ok"), F.array(F.col("message"))) \
         .otherwise(F.array().cast("array<string>"))

@@ -40,8 +40,8 @@ def daily_product_dim(products: DataFrame) -> DataFrame:
     return _latest(rows, ["date", "sku"], F.col("_order"), ["price", "source_path", "line_no"])
 
 
-def valid_product_rows(products: DataFrame) -> DataFrame:
-    """Valid product records as snapshot rows, with their arrival order."""
+def valid_product_rows(products: DataFrame, order: Column | None = None) -> DataFrame:
+    """Valid product records as snapshot rows, with their arrival order (or ``order``)."""
     rec = F.col("rec")
     valid = V.validate_products(products).where(F.size("_errors") == 0)
     return valid.select(
@@ -52,7 +52,8 @@ def valid_product_rows(products: DataFrame) -> DataFrame:
         R.to_double(R.text(R.field(rec, "popularity"))).alias("popularity"),
         R.text(R.field(rec, "category")).alias("category"),
         "date",
-        F.struct(F.lit(1).alias("tier"), *[c.alias(f"k{i}") for i, c in enumerate(layout.arrival_order())])
+        (order if order is not None else
+         F.struct(F.lit(1).alias("tier"), *[c.alias(f"k{i}") for i, c in enumerate(layout.arrival_order())]))
         .alias("_order"))
 
 
@@ -72,8 +73,9 @@ def product_snapshot(store: DataFrame, products: DataFrame, clock: Column | None
     return _latest(both, ["sku"], F.col("_order"), PRODUCT_STORE_COLUMNS[1:])
 
 
-def customer_rows(customers: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Customer records with a truthy id as store rows (errors kept, masks dropped)."""
+def customer_rows(customers: DataFrame, clock: Column | None = None, order: Column | None = None) -> DataFrame:
+    """Customer records with a truthy id as store rows (errors kept, masks dropped),
+    with their arrival order (or ``order``)."""
     clock = clock if clock is not None else F.current_timestamp()
     rec = F.col("rec")
     errors = V.customer_errors(rec)
@@ -89,7 +91,9 @@ def customer_rows(customers: DataFrame, clock: Column | None = None) -> DataFram
                     F.when(F.size(errors) > 0, errors).alias("_errors"),
                     F.when(F.size(extras) > 0, F.to_json(extras)).alias("_extras"),
                     "date", "source_path", "line_no",
-                    F.struct(F.lit(1).alias("tier"), *[c.alias(f"k{i}") for i, c in enumerate(layout.arrival_order())])
+                    (order if order is not None else
+                     F.struct(F.lit(1).alias("tier"),
+                              *[c.alias(f"k{i}") for i, c in enumerate(layout.arrival_order())]))
                     .alias("_order")))
 
 
