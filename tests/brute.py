@@ -50,3 +50,47 @@ def path_partition(path: str):
     date = dv if re.fullmatch(r"\d{4}-\d{2}-\d{2}", dv) else None
     hour = int(hv) if re.fullmatch(r"[0-9]+", hv) and 0 <= int(hv) <= 23 else None
     return date, hour
+
+
+# Same pattern as the library's email rule: local part, "@", domain, dot, TLD of 2+ letters.
+EMAIL = re.compile(r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}")
+DECIMAL = re.compile(r"[ \t\r\n]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*")
+
+
+def customer_errors(line):
+    obj = as_object(line)
+    if obj is None:
+        return ["Invalid JSON"]
+    errs = [f"Missing required field: {f}" for f in ["id", "first_name", "last_name", "email"] if not obj.get(f)]
+    email = obj.get("email")
+    if email and not (isinstance(email, str) and EMAIL.fullmatch(email)):
+        errs.append("Invalid email format")
+    return errs
+
+
+def _number(v):
+    if isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str) and DECIMAL.fullmatch(v):
+        return float(v)
+    return None
+
+
+def product_errors(line):
+    obj = as_object(line)
+    if obj is None:
+        return ["Invalid JSON"]
+    errs = [f"Missing required field: {f}" for f in ["sku", "name", "price", "category", "popularity"]
+            if obj.get(f) is None]
+    for f, fmt, pos in [("price", "Invalid price format", "Price must be positive"),
+                        ("popularity", "Invalid popularity format", "Popularity must be greater than 0")]:
+        if obj.get(f) is None:
+            continue
+        n = _number(obj[f])
+        if n is None or n != n or n in (float("inf"), float("-inf")):
+            errs.append(fmt)
+        elif n <= 0:
+            errs.append(pos)
+    return errs
