@@ -127,24 +127,24 @@ def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame
     """
     missing = V._errors(*[F.when(F.col(c).isNull(), F.lit(V.MISSING + c))
                           for c in ["transaction_id", "customer_id", "sku", "quantity", "total_cost"]])
-    base = txns.withColumn("_missing", F.when(F.col("normalized"), missing))
-    comp = F.col("normalized") & (F.size("_missing") == 0)
-    to_check = base.where(comp)
-    rest = base.where(~comp | comp.isNull()).withColumns({
-        "found": F.lit(None).cast("boolean"), "price": F.lit(None).cast("string")})
-    keys = to_check.select("date", "sku").distinct()
+    base = R.materialize(txns.withColumn("_missing", F.when(F.col("normalized"), missing)),
+                         {"_comp": F.coalesce(F.col("normalized") & (F.size("_missing") == 0), F.lit(False))})
+    # One pass over the lines: the price of each distinct (date, sku) key of
+    # the complete lines is joined back to every line, and the errors are
+    # chosen per line.  The priced keys are small (days x catalogue).
+    keys = base.where(F.col("_comp")).select("date", "sku").distinct()
     prices = pricer(keys) if pricer is not None else priced_keys(keys, dim, store, products)
-    priced = to_check.join(prices, ["date", "sku"], "left")
-    checked = cost_check(priced.withColumn("found", F.coalesce("found", F.lit(False))))
+    priced = base.join(prices, ["date", "sku"], "left").withColumn(
+        "found", F.when(F.col("_comp"), F.coalesce("found", F.lit(False))))
+    checked = cost_check(priced)
     cost_err = F.when(F.col("found") & (F.col("status") != "ok"), F.array(F.col("message"))) \
         .otherwise(F.array().cast("array<string>"))
-    checked = checked.withColumn("_errors", cost_err).drop("expected_cost", "actual_cost", "status", "message")
     errors = (F.when(~F.col("is_object"), F.array(F.lit(V.INVALID_JSON)))
               .when(~F.col("normalized"), F.array(F.lit(V.NOT_NORMALIZED)))
-              .otherwise(F.col("_missing")))
-    rest = rest.withColumn("_errors", errors)
-    out = checked.unionByName(rest.select(*checked.columns))
-    return out.withColumnRenamed("found", "sku_found").drop("_missing", "price")
+              .when(~F.col("_comp"), F.col("_missing"))
+              .otherwise(cost_err))
+    out = checked.withColumn("_errors", errors).drop("expected_cost", "actual_cost", "status", "message")
+    return out.withColumnRenamed("found", "sku_found").drop("_missing", "_comp", "price")
 
 
 def reason_of(message):
