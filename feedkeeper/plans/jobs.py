@@ -86,9 +86,14 @@ def quarantine_value() -> Column:
 
 
 def write_lines(df: DataFrame, value: Column, root: str) -> None:
-    """Write one JSON text per row under ``date=/hour=`` (gzip), replacing those partitions."""
+    """Write one JSON text per row under ``date=/hour=`` (gzip), replacing those partitions.
+
+    No shuffle: every task writes the partitions it holds.  Feed files are
+    hourly, so a task rarely spans more than one partition, and an hour of
+    any size is written by as many tasks as read it.
+    """
     out = df.select("date", _hour_folder().alias("hour"), value.alias("value"))
-    (out.repartition("date", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "gzip").partitionBy("date", "hour").text(root))
 
 
