@@ -25,6 +25,7 @@ from feedkeeper.operators import erasure as E
 from feedkeeper.operators import normalize as N
 from feedkeeper.operators import stats as S
 from feedkeeper.operators import validation as V
+from feedkeeper.session import checkpoint_root
 from feedkeeper.sinks.files import Snapshots, write_partitioned_json
 from feedkeeper.sources import feeds
 
@@ -243,9 +244,13 @@ class History:
 
     def __init__(self, store: DataFrame, customers: DataFrame, requests: DataFrame,
                  effective: Column | None = None, clock: Column | None = None):
-        self.versions = E.day_versions(store, customers, clock)
+        # Versions and pairs feed several joins each (by id, by email, by
+        # pseudonym, the final store, the outcomes); they are written once to
+        # the shared checkpoint folder so the feed is not re-read per use.
+        checkpoint_root(store.sparkSession)
+        self.versions = E.day_versions(store, customers, clock).checkpoint()
         self.requests = E.request_rows(requests, effective)
-        self.pairs = E.counted_pairs(self.versions, self.requests)
+        self.pairs = E.counted_pairs(self.versions, self.requests).checkpoint()
         self.clock = clock
 
     def outcomes(self) -> DataFrame:
