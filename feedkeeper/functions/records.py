@@ -68,8 +68,11 @@ def materialize(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
     Emitting the values through a one-row ``inline`` keeps them as opaque
     columns: filters above stay above, and later rules see plain references.
     """
-    row = F.struct(*[c.alias(k) for k, c in cols.items()])
-    return df.select("*", F.inline(F.array(row)))
+    # The values are computed by a projection (compiled code), and only
+    # references to them pass through the generator.
+    staged = {f"__m_{k}": c for k, c in cols.items()}
+    row = F.struct(*[F.col(t).alias(k) for t, k in zip(staged, cols)])
+    return df.withColumns(staged).select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(row)))
 
 
 def with_fields(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
