@@ -18,3 +18,9 @@ def pseudonymous_email(customer_id: Column) -> Column:
     """
     return F.concat(F.lit(PSEUDONYM_PREFIX), F.substring(F.sha2(customer_id, 256), 1, 8),
                     F.lit(PSEUDONYM_DOMAIN))
+
+
+# Reference SQL (DuckDB dialect) over ``customer_store``.
+PSEUDONYMOUS_EMAIL_SQL = """
+SELECT id, 'anon_' || substr(sha256(id), 1, 8) || '@example.com' AS pseudonym FROM customer_store
+"""

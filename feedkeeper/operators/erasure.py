@@ -185,3 +185,13 @@ def anonymize_targets(store: DataFrame, targets: DataFrame, clock: Column | None
 
 def arrival(date_col: str = "date") -> Column:
     return layout.arrival_struct(date_col)
+
+
+# Reference SQL (DuckDB dialect) over ``erasure_feed``: every request line of
+# an hour folder 0-23 is due the day after its own date.
+DUE_ERASURE_REQUESTS_SQL = """
+SELECT source_path, line_no, CAST(feed_date AS DATE) AS request_date,
+       CAST(CAST(feed_date AS DATE) + INTERVAL 1 DAY AS DATE) AS effective_date
+FROM erasure_feed
+WHERE regexp_full_match(feed_hour, '[0-9]+') AND TRY_CAST(feed_hour AS INTEGER) BETWEEN 0 AND 23
+"""

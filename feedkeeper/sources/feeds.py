@@ -153,3 +153,45 @@ def hour_spelling_conflicts(feeds: list[DataFrame]) -> DataFrame:
     return (grouped.where(F.size("sp") >= 2)
             .select("dataset", "root", "date", "hour", F.transform("sp", lambda x: x["s"]).alias("spellings"),
                     "files", "lines"))
+
+
+# Reference SQL (DuckDB dialect) over the feed tables registered under their
+# names; tests compare the Spark results with these.
+_LINES_SQL = """
+SELECT regexp_extract(source_path, '([^/\\\\]+)\\.json\\.gz$', 1) AS dataset,
+       regexp_extract(source_path, '^(.*?)/date=', 1) AS root,
+       CAST(feed_date AS DATE) AS date, feed_hour, source_path,
+       CASE WHEN regexp_full_match(feed_hour, '[0-9]+') AND TRY_CAST(feed_hour AS INTEGER) BETWEEN 0 AND 23
+            THEN TRY_CAST(feed_hour AS INTEGER) END AS hour
+FROM (SELECT * FROM customer_feed UNION ALL SELECT * FROM product_feed
+      UNION ALL SELECT * FROM txn_feed UNION ALL SELECT * FROM erasure_feed)
+"""
+
+SCAN_PARTITIONS_SQL = """
+SELECT source_path, line_no, CAST(feed_date AS DATE) AS date, TRY_CAST(feed_hour AS INTEGER) AS hour
+FROM txn_feed
+WHERE feed_date = '2026-03-16' AND regexp_full_match(feed_hour, '[0-9]+')
+  AND TRY_CAST(feed_hour AS INTEGER) BETWEEN 0 AND 23
+"""
+
+FEED_INVENTORY_SQL = f"""
+WITH l AS ({_LINES_SQL})
+SELECT dataset, date,
+       coalesce(list_sort(list_distinct(list(hour) FILTER (WHERE hour IS NOT NULL))), []::INTEGER[]) AS hours,
+       count(DISTINCT source_path)::INTEGER AS files, count(*) AS lines,
+       first(source_path ORDER BY hour, length(feed_hour), source_path) FILTER (WHERE hour IS NOT NULL)
+           AS first_file
+FROM l GROUP BY dataset, date
+"""
+
+HOUR_SPELLING_CONFLICTS_SQL = f"""
+WITH l AS ({_LINES_SQL}),
+sp AS (SELECT DISTINCT dataset, root, date, hour, feed_hour FROM l WHERE hour IS NOT NULL),
+spell AS (SELECT dataset, root, date, hour, list(feed_hour ORDER BY length(feed_hour), feed_hour) AS spellings,
+                 count(*) AS n
+          FROM sp GROUP BY ALL),
+agg AS (SELECT dataset, root, date, hour, count(DISTINCT source_path)::INTEGER AS files, count(*) AS lines
+        FROM l WHERE hour IS NOT NULL GROUP BY ALL)
+SELECT dataset, root, date, hour, spellings, files, lines
+FROM spell JOIN agg USING (dataset, root, date, hour) WHERE n >= 2
+"""
