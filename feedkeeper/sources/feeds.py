@@ -29,9 +29,13 @@ def read_landing(spark: SparkSession, root: str, dataset: str, dates: list[str]
     ``dates`` limits the listing to those date folders.  The date and hour are
     taken from the path as spelled; partition inference is not used, so
     ``hour=0`` and ``hour=00`` stay distinct files and a stray hour folder is
-    kept for the rules to skip.  A gzip file is read by a single task in file
-    order, so a monotonically increasing id numbers its lines; split
-    uncompressed files are ordered by block start first.
+    kept for the rules to skip.
+
+    Lines are numbered without sorting them: a file split (a whole gzip
+    file, or one block of a plain file) is read in order by one task, so a
+    monotonically increasing id rises by one per line within it.  The split's
+    first id and line count form a small table (one row per split); earlier
+    splits of the same file give the offset.
     """
     paths = [f"{root.rstrip('/')}/date={d}" for d in dates] if dates else [root]
     raw = (spark.read.option("recursiveFileLookup", "true")
@@ -41,9 +45,13 @@ def read_landing(spark: SparkSession, root: str, dataset: str, dates: list[str]
                    F.col("_metadata.file_path").alias("source_path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("seq")))
-    numbered = raw.withColumn(
-        "line_no",
-        F.row_number().over(Window.partitionBy("source_path").orderBy("block_start", "seq")).cast("int"))
+    splits = raw.groupBy("source_path", "block_start").agg(F.min("seq").alias("_first"),
+                                                           F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = raw.join(splits.select("source_path", "block_start", "_first", "_off"),
+                        ["source_path", "block_start"]).withColumn(
+        "line_no", (F.col("_off") + F.col("seq") - F.col("_first") + F.lit(1)).cast("int"))
     date_txt = F.regexp_extract("source_path", r"/date=([^/]*)/", 1)
     hour_txt = F.regexp_extract("source_path", r"/hour=([^/]*)/", 1)
     return numbered.select(F.col("source_path"), date_txt.alias("feed_date"), hour_txt.alias("feed_hour"),
