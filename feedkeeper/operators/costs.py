@@ -73,6 +73,36 @@ def snapshot_as_of(keys: DataFrame, store: DataFrame, products: DataFrame) -> Da
             .select("date", "sku", F.col("_last").isNotNull().alias("found"), F.col("_last.price").alias("price")))
 
 
+def priced_days(dates: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
+    """``date, sku, found, price`` for every SKU with a price on each of ``dates``.
+
+    A day with dimension rows prices by them; a day without any uses the
+    snapshot as it stood at the start of that day.  The snapshot is a set of
+    validity intervals per SKU (the stored price from the start, each day's
+    last valid price from the next day on), matched to the days without
+    dimension rows.  Those days are at most the calendar days of ``dates``,
+    so they are broadcast.  The result prices lines by an equi-join on
+    (date, sku) without first collecting the lines' keys, so the lines are
+    read once.
+    """
+    dim_rows = dim.select("date", "sku", F.lit(True).alias("found"), "price")
+    no_dim = dates.select("date").distinct().join(dim.select("date").distinct(), "date", "left_anti")
+    valid = D.valid_product_rows(products).select(
+        "sku", "date", F.col("_order"), F.col("price").cast("string").alias("price"))
+    day_last = valid.groupBy("sku", "date").agg(F.max_by("price", "_order").alias("price"))
+    changes = store.select("sku", F.lit(None).cast("date").alias("_from"),
+                           F.col("price").cast("string").alias("price")).unionByName(
+        day_last.select("sku", F.date_add("date", 1).alias("_from"), "price"))
+    intervals = changes.withColumn(
+        "_to", F.lead("_from").over(Window.partitionBy("sku").orderBy(F.col("_from").asc_nulls_first())))
+    d = F.broadcast(no_dim).alias("d")
+    inside = ((F.col("_from").isNull() | (F.col("_from") <= F.col("d.date")))
+              & (F.col("_to").isNull() | (F.col("d.date") < F.col("_to"))))
+    snap = intervals.join(d, inside).select(F.col("d.date").alias("date"), "sku", F.lit(True).alias("found"),
+                                            "price")
+    return dim_rows.unionByName(snap)
+
+
 def lookup_products(txns: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``found`` and ``price`` (text) to normalised lines with a non-null sku."""
     lines = txns.where(F.col("normalized") & F.col("sku").isNotNull())
@@ -116,14 +146,16 @@ def reconcile_costs(txns: DataFrame, dim: DataFrame, store: DataFrame, products:
 
 
 def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame | None,
-                       products: DataFrame | None, pricer=None) -> DataFrame:
+                       products: DataFrame | None, pricer=None, dates: DataFrame | None = None) -> DataFrame:
     """Add ``_errors`` and ``sku_found`` to every normalised transaction line.
 
     Order: ``Invalid JSON``, ``Could not normalize ...``, missing fields (and
     nothing more), then the cost check when the SKU is found.  Prices come
     from the day's dimension (``priced_keys``) or, when given, from
     ``pricer``: a function from distinct (date, sku) keys to
-    ``date, sku, found, price``.
+    ``date, sku, found, price``.  With ``dates`` (the calendar days the
+    lines may fall on, e.g. the feed's distinct dates) prices come from
+    ``priced_days`` and the lines are read once.
     """
     missing = V._errors(*[F.when(F.col(c).isNull(), F.lit(V.MISSING + c))
                           for c in ["transaction_id", "customer_id", "sku", "quantity", "total_cost"]])
@@ -132,8 +164,11 @@ def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame
     # One pass over the lines: the price of each distinct (date, sku) key of
     # the complete lines is joined back to every line, and the errors are
     # chosen per line.  The priced keys are small (days x catalogue).
-    keys = base.where(F.col("_comp")).select("date", "sku").distinct()
-    prices = pricer(keys) if pricer is not None else priced_keys(keys, dim, store, products)
+    if pricer is None and dates is not None:
+        prices = priced_days(dates, dim, store, products)
+    else:
+        keys = base.where(F.col("_comp")).select("date", "sku").distinct()
+        prices = pricer(keys) if pricer is not None else priced_keys(keys, dim, store, products)
     priced = base.join(prices, ["date", "sku"], "left").withColumn(
         "found", F.when(F.col("_comp"), F.coalesce("found", F.lit(False))))
     checked = cost_check(priced)

@@ -278,7 +278,8 @@ def feed_stats(inputs, start: str, end: str, hour: int | None = None) -> list[Da
     txns = N.normalize(_prepared(inputs.txn_feed, start, end, hour))
     products_upto = feeds.prepare(feeds.select_dates(inputs.product_feed, None, end))
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(inputs.product_feed, start, end)))
-    tx = C.transaction_errors(txns, dim, inputs.product_store, products_upto)
+    dates = feeds.select_dates(inputs.txn_feed, start, end).select(F.to_date("feed_date").alias("date")).distinct()
+    tx = C.transaction_errors(txns, dim, inputs.product_store, products_upto, dates=dates)
     return [cust, prod, tx]
 
 

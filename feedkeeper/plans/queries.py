@@ -55,7 +55,12 @@ def validated_transactions(t: Tables, start=None, end=None, hour=None) -> DataFr
     txns = normalized_transactions(t, start, end, hour)
     products_upto = t.prepared("product_feed", None, end)
     dim = product_dimension(t, start, end)
-    return C.transaction_errors(txns, dim, t.product_store, products_upto)
+    return C.transaction_errors(txns, dim, t.product_store, products_upto, dates=feed_dates(t.txn_feed, start, end))
+
+
+def feed_dates(feed: DataFrame, start=None, end=None) -> DataFrame:
+    """Distinct dates of a feed's folders: reads the date column only."""
+    return feeds.select_dates(feed, start, end).select(F.to_date("feed_date").alias("date")).distinct()
 
 
 # ----------------------------------------------------------------- sources
