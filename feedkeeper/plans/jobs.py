@@ -176,7 +176,8 @@ def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFra
     txns = N.normalize(_prepared(feed, start, end, hour))
     prods = feeds.prepare(feeds.select_dates(products, None, end))
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(products, start, end)))
-    validated = C.transaction_errors(txns, dim, product_store, prods).persist(StorageLevel.MEMORY_AND_DISK)
+    dates = feeds.select_dates(feed, start, end).select(F.to_date("feed_date").alias("date")).distinct()
+    validated = C.transaction_errors(txns, dim, product_store, prods, dates=dates).persist(StorageLevel.MEMORY_AND_DISK)
     t0 = time.time()
     write_lines(validated.where(F.size("_errors") == 0), transaction_clean_value(), out.clean("transactions"))
     write_lines(validated.where(F.size("_errors") > 0), transaction_quarantine_value(),

@@ -127,7 +127,8 @@ def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     txns = N.normalize(feeds.prepare(t.txn_feed, hours_only=False))
     products = t.prepared("product_feed")
     dim = D.daily_product_dim(products)
-    return C.transaction_errors(txns, dim, t.product_store, products).select("source_path", "line_no", "_errors")
+    return C.transaction_errors(txns, dim, t.product_store, products, dates=feed_dates(t.txn_feed)) \
+        .select("source_path", "line_no", "_errors")
 
 
 def validate_mixed(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +149,8 @@ def validate_mixed(spark: SparkSession, folder: str) -> DataFrame:
     ok = txn_base.where(F.col("is_object") & (F.size("_miss") == 0)).drop("_miss")
     products = t.prepared("product_feed")
     dim = D.daily_product_dim(products)
-    checked = C.transaction_errors(ok, dim, t.product_store, products).select("source_path", "line_no", "_errors")
+    checked = C.transaction_errors(ok, dim, t.product_store, products, dates=feed_dates(t.txn_feed)) \
+        .select("source_path", "line_no", "_errors")
     bad = txn_base.where(~F.col("is_object") | (F.size("_miss") > 0)).select(
         "source_path", "line_no",
         F.when(~F.col("is_object"), F.array(F.lit(V.INVALID_JSON))).otherwise(F.col("_miss")).alias("_errors"))
