@@ -8,10 +8,9 @@ united, and texts are dropped for too large a covered part or too long a repeat.
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from feedkeeper.llm.texts import map_texts, sums, words_of
+from feedkeeper.llm.texts import hashed, map_texts, sums, words_of
 
 #: Words of the shortest repeat that counts.
 SHORTEST = 8
@@ -82,8 +81,7 @@ def covered(longest: np.ndarray, shortest: int) -> np.ndarray:
 def measure(texts: list[bytes | None]) -> list[np.ndarray]:
     """Base measures of each text, then the part in repeats, the longest repeat and the verdicts."""
     words, bounds = words_of(texts)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    longest = repeats(hashes, bounds)
+    longest = repeats(hashed(words), bounds)
     n_words = np.diff(bounds)
     repeated = sums(covered(longest, SHORTEST), bounds)
     most = np.zeros(len(texts), np.int64)

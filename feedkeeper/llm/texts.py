@@ -8,6 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,8 @@ def map_texts(docs: DataFrame, make: Callable[[], Callable[[list], Sequence]], f
                 new = [pa.array(x, type=f.type) for x, f in zip(results, list(arrow)[width:], strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:width], *new], schema=arrow)
 
-    return chosen.mapInArrow(run, schema)
+    # Plain numbers as names, so that no two columns can clash on the way in.
+    return chosen.toDF(*map(str, range(width + 1))).mapInArrow(run, schema)
 
 
 def words_of(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
@@ -106,3 +108,28 @@ def sampled(rows: DataFrame, label: str, key: str, most: int | dict) -> DataFram
     for value, n in counts.items():
         part = F.when(F.col(label) == F.lit(value), F.lit(min(scale, scale * (most[value] if isinstance(most, dict) else most) // n))).otherwise(part)
     return rows.where(F.pmod(F.xxhash64(F.col(key)), F.lit(scale)) < part)
+
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit hash of each 64-bit number."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def hashed(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` neighbours, by their first place."""
+    if len(hashes) < size:
+        return np.zeros(0, np.uint64)
+    total = np.zeros(len(hashes) - size + 1, np.uint64)
+    for k in range(size):
+        total = total * _STEP + hashes[k:k + len(total)]
+    return mixed(total)
