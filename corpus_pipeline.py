@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkeeper.llm import language, pieces
+from feedkeeper.llm import decontaminate, language, near_duplicates, pieces, secrets
+from feedkeeper.session import new_work_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -20,6 +19,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return judged.where(~F.col("rejected")).select(docs.columns)
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of near copies."""
+    return near_duplicates.drop_copies(docs)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no item of ``benchmark``."""
+    found = decontaminate.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), docs.columns)
+    return found.where(F.size("leaks") == 0).select(docs.columns)
+
+
+def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with ``[secret]`` in place of every secret and ``n_chars`` to match."""
+    scanned = secrets.scan(docs, secrets.train(docs), docs.columns)
+    changed = F.size("found") > 0
+    length = F.when(changed, F.length("clean")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return scanned.withColumns({"text": F.col("clean"), "n_chars": length}).select(docs.columns)
+
+
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ids, with digests that let a reader check them."""
     return pieces.encode_texts(docs, ["doc_id"])
@@ -28,14 +46,16 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 #: Every stage but the last returns the columns of ``documents``.
 STAGES: list[tuple[str, Stage]] = [
     ("language id", known_language),
+    ("near duplicates", one_of_each),
+    ("decontamination", without_benchmark),
+    ("secrets", masked_secrets),
     ("encoding", token_ids),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each is written as Parquet under the shared folder and read by the next."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    folder = os.path.join(shared, f"corpus-{uuid.uuid4().hex}")
+    folder = new_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"

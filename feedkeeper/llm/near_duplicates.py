@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.llm.components import components
 from feedkeeper.llm.texts import hashed, map_texts, mixed, windows, words_of
+from feedkeeper.session import checkpoint_root
 
 SHINGLE, SIMILAR = 5, 0.8
 #: A pair at the limit shares one of 24 bands of 4 registers with a chance above 0.99999.
@@ -100,6 +101,7 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
     key only, so that large groups of copies cost no more than their size. As
     these differ between the bands, members of a group stay connected.
     """
+    checkpoint_root(docs.sparkSession)
     marked = map_texts(docs, lambda: bands, "buckets array<long>", [F.col(key).alias("id"), text_key(text, key).alias("text_key")], text).checkpoint()
     holders = marked.groupBy("text_key").agg(F.min("id").alias("holder"))
     rows = marked.select("text_key", F.explode("buckets").alias("bucket"))
@@ -124,6 +126,14 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
     return grouped.join(least, "root").select("text_key", "holder", "class_id")
 
 
+def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One document of each class: the one with the least id. Of null texts one for each id stays."""
+    first = classes(docs, text, key).where(F.col("holder").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("text_key"))
+    own = docs.withColumn("_text_key", text_key(text, key))
+    chosen = own.join(first, (own["_text_key"] == first["text_key"]) & own[key].eqNullSafe(first["class_id"]), "left_semi")
+    return chosen.dropDuplicates(["_text_key"]).drop("_text_key")
+
+
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the least document id of its class of near copies."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.llm.near_duplicates import text_key
 from feedkeeper.llm.texts import hashed, map_texts, mixed, windows, words_of
+from feedkeeper.session import checkpoint_root
 
 WINDOW, ANCHOR = 35, 8
 _REACH = WINDOW - ANCHOR + 1
@@ -93,6 +94,7 @@ def repeated_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     start somewhere else too, in the same text or another. Groups of any size are
     counted, never gathered.
     """
+    checkpoint_root(docs.sparkSession)
     parts = map_texts(docs, lambda: blocks, "start array<int>, size array<int>, anchor array<long>, block array<long>", [text_key(text, key).alias("text_key")], text)
     rows = parts.select("text_key", F.explode(F.arrays_zip("start", "size", "anchor", "block")).alias("b")).select("text_key", "b.*")
     shared = (rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
