@@ -14,6 +14,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -88,17 +89,12 @@ def write_archives(pages: DataFrame, folder: str, limit: int = ARCHIVE_BYTES) ->
         todo = (row for batch in batches for part in range(0, batch.num_rows, 100) for row in batch.slice(part, 100).to_pylist())
         for row in todo:
             name = f"{uuid.uuid4().hex}.zip"
-            n = _pack(target, f"{base}/{name}", _again(row, todo), when, limit)
+            n = _pack(target, f"{base}/{name}", chain([row], todo), when, limit)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": pa.array([n], pa.int64())})
 
     return rows.mapInArrow(write, "path string, records long").checkpoint()
 
 
-def _again(first: dict, rest: Iterator[dict]) -> Iterator[dict]:
-    yield first
-    yield from rest
-
-
 def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     """Start and size of each stored member of a ZIP file, from its central directory."""
     size = file.size()
