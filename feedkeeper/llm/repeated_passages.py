@@ -98,7 +98,8 @@ def repeated_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     parts = map_texts(docs, lambda: blocks, "start array<int>, size array<int>, anchor array<long>, block array<long>", [text_key(text, key).alias("text_key")], text)
     rows = parts.select("text_key", F.explode(F.arrays_zip("start", "size", "anchor", "block")).alias("b")).select("text_key", "b.*")
     shared = (rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
-              .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
+              .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")).checkpoint())
+    # Read back from its own table, so that adaptive execution can split the rows of a very common anchor.
     touched = rows.join(shared, "anchor").drop("anchor").groupBy("text_key", "start", "size", "block", "differ").agg(F.count("*").alias("n")).checkpoint()
     index = (touched.where("differ").groupBy("block").agg(F.sum("n").alias("n"), F.min(F.struct("text_key", "start", "size")).alias("at"))
              .groupBy("at.text_key").agg(F.collect_list(F.struct("block", "n", "at.start", "at.size")).alias("blocks")))
