@@ -105,7 +105,7 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
     marked = map_texts(docs, lambda: bands, "buckets array<long>", [F.col(key).alias("id"), text_key(text, key).alias("text_key")], text).checkpoint()
     holders = marked.groupBy("text_key").agg(F.min("id").alias("holder"))
     rows = marked.select("text_key", F.explode("buckets").alias("bucket"))
-    ends = rows.groupBy("bucket").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low != high")
+    ends = rows.groupBy("bucket").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low != high").checkpoint()
     pairs = (rows.join(ends, "bucket").select(F.col("text_key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
              .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
     needed = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
@@ -129,9 +129,11 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
 def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each class: the one with the least id. Of null texts one for each id stays."""
     first = classes(docs, text, key).where(F.col("holder").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("text_key"))
-    own = docs.withColumn("_text_key", text_key(text, key))
-    chosen = own.join(first, (own["_text_key"] == first["text_key"]) & own[key].eqNullSafe(first["class_id"]), "left_semi")
-    return chosen.dropDuplicates(["_text_key"]).drop("_text_key")
+    # The id spreads a text's many copies over the tasks, of which only those of the first id are left.
+    row = F.concat_ws("/", F.hex("text_key"), F.col("id").cast("string"))
+    own = docs.withColumn("_row", F.concat_ws("/", F.hex(text_key(text, key)), F.col(key).cast("string")))
+    chosen = first.select("text_key", F.col("class_id").alias("id")).select(row.alias("_row"))
+    return own.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def classify_documents(spark: SparkSession, folder: str) -> DataFrame:
