@@ -27,8 +27,10 @@ _WHOLE_FLOAT_TYPE = r"^DECIMAL\(([0-9]|1[0-8]),0\)$"
 
 
 def parse_record(line: Column) -> Column:
-    """Parse a line into ``map<string,variant>``; NULL unless it is one JSON object."""
-    return F.from_json(line, RECORD_TYPE)
+    """Parse a line into ``map<string,variant>``; NULL unless it is one JSON object.
+
+    Single-quoted strings and ``NaN`` or infinite numbers are not JSON."""
+    return F.from_json(line, RECORD_TYPE, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def field(rec: Column, key: str) -> Column:

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeeper.functions.layout import date_value
 from feedkeeper.operators import costs as C
 from feedkeeper.operators import dimensions as D
 from feedkeeper.operators import erasure as E
@@ -29,7 +30,7 @@ from feedkeeper.session import checkpoint_root
 from feedkeeper.sinks.files import Snapshots, write_partitioned_json
 from feedkeeper.sources import feeds
 
-QUARANTINE_SCHEMA = "_source_path string, _line_no int, _errors array<string>, _raw string"
+QUARANTINE_SCHEMA = "_source_path string, _line_no bigint, _errors array<string>, _raw string"
 STATS_SCHEMA = "dataset string, hour int, processed bigint, valid bigint, invalid bigint, processing_time double"
 ERASURE_STATS_SCHEMA = ("hour int, processed bigint, successful bigint, failed bigint, records_anonymized bigint, "
                         "processing_time double")
@@ -176,7 +177,7 @@ def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFra
     txns = N.normalize(_prepared(feed, start, end, hour))
     prods = feeds.prepare(feeds.select_dates(products, None, end))
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(products, start, end)))
-    dates = feeds.select_dates(feed, start, end).select(F.to_date("feed_date").alias("date")).distinct()
+    dates = feeds.select_dates(feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
     validated = C.transaction_errors(txns, dim, product_store, prods, dates=dates).persist(StorageLevel.MEMORY_AND_DISK)
     t0 = time.time()
     write_lines(validated.where(F.size("_errors") == 0), transaction_clean_value(), out.clean("transactions"))
@@ -279,7 +280,7 @@ def feed_stats(inputs, start: str, end: str, hour: int | None = None) -> list[Da
     txns = N.normalize(_prepared(inputs.txn_feed, start, end, hour))
     products_upto = feeds.prepare(feeds.select_dates(inputs.product_feed, None, end))
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(inputs.product_feed, start, end)))
-    dates = feeds.select_dates(inputs.txn_feed, start, end).select(F.to_date("feed_date").alias("date")).distinct()
+    dates = feeds.select_dates(inputs.txn_feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
     tx = C.transaction_errors(txns, dim, inputs.product_store, products_upto, dates=dates)
     return [cust, prod, tx]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeeper.functions.layout import date_value
 from feedkeeper.functions import records as R
 from feedkeeper.functions.pseudonym import pseudonymous_email as pseudonym_of
 from feedkeeper.operators import costs as C
@@ -60,7 +61,7 @@ def validated_transactions(t: Tables, start=None, end=None, hour=None) -> DataFr
 
 def feed_dates(feed: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct dates of a feed's folders: reads the date column only."""
-    return feeds.select_dates(feed, start, end).select(F.to_date("feed_date").alias("date")).distinct()
+    return feeds.select_dates(feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
 
 
 # ----------------------------------------------------------------- sources

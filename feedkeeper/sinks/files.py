@@ -54,7 +54,8 @@ class Snapshots:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def versions(self, committed: bool = True) -> list[int]:
+        """Numbers of the complete versions, or of all that were begun."""
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
             return []
@@ -63,7 +64,7 @@ class Snapshots:
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("version="):
                 done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(done):
+                if not committed or fs.exists(done):
                     out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
@@ -76,8 +77,11 @@ class Snapshots:
         return self.spark.read.parquet(path) if path else None
 
     def write(self, df: DataFrame, key: str) -> str:
-        """Write a new version clustered by ``key``; it becomes current on commit."""
-        v = self.versions()
+        """Write a new version clustered by ``key``; it becomes current on commit.
+
+        Its number is past every version begun, so that a write which failed
+        halfway does not stand in the way of the next."""
+        v = self.versions(committed=False)
         nxt = (v[-1] + 1) if v else 1
         path = f"{self.root}/version={nxt:06d}"
         df.repartition(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
