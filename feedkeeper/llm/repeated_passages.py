@@ -116,10 +116,10 @@ def repeated_windows(docs: DataFrame, text: str = "text", key: str = "doc_id") -
                         column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(out, (pa.int64(), pa.int64(), pa.list_(pa.int64())))], names=["block", "n", "hashes"])
 
-    single = sources.join(index, "text_key").select("words", "blocks").mapInArrow(compare, "block long, n long, hashes array<long>")
-    single = single.select("block", "n", F.posexplode("hashes").alias("k", "window")).checkpoint()
+    single = sources.join(index, "text_key").select("words", "blocks").mapInArrow(compare, "block long, n long, hashes array<long>").checkpoint()
+    single = single.select("block", "n", F.posexplode("hashes").alias("k", "window"))
     again = single.groupBy("window").agg(F.sum("n").alias("times")).where("times > 1").select("window")
-    partly = single.join(again, "window").groupBy("block").agg(F.expr("bit_or(shiftleft(1L, k))").alias("windows"))
+    partly = single.join(again, "window").groupBy("block").agg(F.expr("bit_or(shiftleft(1L, k))").alias("windows")).checkpoint()
     whole = touched.where("not differ").select("text_key", "start", F.expr("shiftleft(1L, size) - 1").alias("windows"))
     part = touched.where("differ").join(partly, "block").select("text_key", "start", "windows")
     return whole.union(part).groupBy("text_key").agg(F.collect_list(F.struct("start", "windows")).alias("matches"))
