@@ -11,6 +11,8 @@ map entries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -182,9 +184,35 @@ def numeric_text(text_col: Column) -> Column:
     return F.when(text_col.rlike(DECIMAL_TEXT), F.trim(text_col, F.lit(" \t\r\n")))
 
 
-def to_decimal(text_col: Column, precision: int = 20, scale: int = 10) -> Column:
-    """Exact decimal of a number given as text; NULL when not a finite number."""
-    return numeric_text(text_col).try_cast(f"decimal({precision},{scale})")
+def to_decimal(text_col: Column) -> Column:
+    """Decimal of a number given as text, exact to 18 places; NULL when not a finite number or from 10^20 up."""
+    return numeric_text(text_col).try_cast("decimal(38,18)")
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def product(a: Column, b: Column) -> Column:
+    """Exact product of two results of ``to_decimal``; NULL from 10^20 up.
+
+    Multiplying the decimals themselves would leave six places, as their types
+    allow for more digits than a decimal holds.  So the significant digits are
+    multiplied as whole numbers and the places put back.  Only where these digits
+    do not fit is the result rounded."""
+    def digits(number: Column) -> tuple[Column, Column]:
+        plain = F.rtrim(number.cast("string"), F.lit("0"))
+        return F.replace(plain, F.lit("."), F.lit("")), F.length(F.substring_index(plain, ".", -1))
+
+    def multiplied(pair: Column) -> Column:
+        (x, x_places), (y, y_places) = digits(pair["a"]), digits(pair["b"])
+        whole = x.try_cast("decimal(19,0)") * y.try_cast("decimal(18,0)")
+        exact = F.concat(whole.cast("string"), F.lit("E-"), (x_places + y_places).cast("string"))
+        rounded = F.try_multiply(pair["a"], pair["b"])
+        return F.when(whole.isNotNull(), exact.try_cast("decimal(38,18)")).otherwise(rounded.try_cast("decimal(38,18)"))
+
+    return once(F.struct(a.alias("a"), b.alias("b")), multiplied)
 
 
 def to_double(text_col: Column) -> Column:

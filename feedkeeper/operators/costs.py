@@ -30,6 +30,17 @@ def complete(txns: DataFrame) -> DataFrame:
     return txns.where(cond)
 
 
+def unknown_customers(lines: DataFrame, store: DataFrame, customers: DataFrame) -> DataFrame:
+    """Transaction lines whose customer is neither in the store nor sent in the feed on or before their date."""
+    id_v = R.field(F.col("rec"), "id")
+    seen = (customers.where(F.col("is_object") & R.truthy(id_v))
+            .groupBy(R.text(id_v).alias("customer_id")).agg(F.min("date").alias("_since")))
+    stored = store.select(F.col("id").alias("customer_id"), F.lit("0001-01-01").cast("date").alias("_since"))
+    known = stored.unionByName(seen).groupBy("customer_id").agg(F.min("_since").alias("_since"))
+    return (lines.join(known, "customer_id", "left")
+            .where(~F.coalesce(F.col("_since") <= F.col("date"), F.lit(False))).drop("_since"))
+
+
 def priced_keys(keys: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
     """(date, sku) keys with ``found`` and the price text for that day.
 
@@ -115,28 +126,29 @@ def cost_check(priced_lines: DataFrame) -> DataFrame:
     """Add ``expected_cost, actual_cost, status, message`` to found, complete lines.
 
     Amounts are exact decimals from JSON numbers or numeric strings; a
-    difference of exactly one cent passes.
+    difference of exactly one cent passes.  Amounts from 10^20 up do not fit a
+    decimal: they are compared as floating-point numbers and shown as such.
     """
-    price = R.to_decimal(F.col("price"))
-    qty = R.to_decimal(F.col("quantity"))
-    actual = R.to_decimal(F.col("total_cost"), 38, 18)
-    expected = price * qty
-    ok_format = price.isNotNull() & qty.isNotNull() & actual.isNotNull()
-    diff = F.abs(expected - actual)
-    status = (F.when(~ok_format, F.lit("bad_format"))
-              .when(diff <= F.lit(TOLERANCE).cast("decimal(3,2)"), F.lit("ok"))
-              .otherwise(F.lit("mismatch")))
+    texts = [F.col(c) for c in ("price", "quantity", "total_cost")]
+    price, qty, actual = map(R.to_decimal, texts)
+    rough_price, rough_qty, rough_actual = map(R.to_double, texts)
+    rough = rough_price * rough_qty
     work = priced_lines.withColumns({
-        "expected_cost": F.when(ok_format, expected).cast("decimal(38,12)"),
-        "actual_cost": F.when(ok_format, actual).cast("decimal(38,12)"),
-        "_exp_exact": expected, "_act_exact": actual,
-        "status": status,
+        "_exp_exact": R.product(price, qty), "_act_exact": actual,
+        "_ok_format": rough.isNotNull() & rough_actual.isNotNull(),
+    })
+    cent = F.lit(TOLERANCE).cast("decimal(3,2)")
+    near = F.coalesce(F.abs(F.col("_exp_exact") - F.col("_act_exact")) <= cent, F.abs(rough - rough_actual) <= float(TOLERANCE))
+    work = work.withColumns({
+        "expected_cost": F.when(F.col("_ok_format"), F.col("_exp_exact")).cast("decimal(38,12)"),
+        "actual_cost": F.when(F.col("_ok_format"), F.col("_act_exact")).cast("decimal(38,12)"),
+        "status": F.when(~F.col("_ok_format"), F.lit("bad_format")).when(near, F.lit("ok")).otherwise(F.lit("mismatch")),
     })
+    shown = [F.coalesce(R.amount_text(F.col(c)), x.cast("string")) for c, x in (("_act_exact", rough_actual), ("_exp_exact", rough))]
     message = (F.when(F.col("status") == "bad_format", F.lit(V.COST_FORMAT))
                .when(F.col("status") == "mismatch",
-                     F.concat(F.lit("Total cost "), R.amount_text(F.col("_act_exact")),
-                              F.lit(" does not match expected cost "), R.amount_text(F.col("_exp_exact")))))
-    return work.withColumn("message", message).drop("_exp_exact", "_act_exact")
+                     F.concat(F.lit("Total cost "), shown[0], F.lit(" does not match expected cost "), shown[1])))
+    return work.withColumn("message", message).drop("_exp_exact", "_act_exact", "_ok_format")
 
 
 def reconcile_costs(txns: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def valid_product_rows(products: DataFrame, order: Column | None = None) -> Data
         R.text(R.field(rec, "sku")).alias("sku"),
         R.text(R.field(rec, "name")).alias("name"),
         R.text(R.field(rec, "description")).alias("description"),
-        R.to_decimal(R.text(R.field(rec, "price")), 18, 6).alias("price"),
+        R.numeric_text(R.text(R.field(rec, "price"))).try_cast("decimal(18,6)").alias("price"),
         R.to_double(R.text(R.field(rec, "popularity"))).alias("popularity"),
         R.text(R.field(rec, "category")).alias("category"),
         "date",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import layout
-from feedkeeper.functions.records import parse_record
+from feedkeeper.functions.records import parse_record, product, to_decimal
+from feedkeeper.operators.costs import cost_check
 from feedkeeper.operators.messages import path_partition
 from feedkeeper.sinks.files import Snapshots
 from feedkeeper.streaming.ingest import as_feed_lines
@@ -36,3 +39,25 @@ def test_a_failed_snapshot_write_does_not_block_the_next(spark, tmp_path):
     store.write(spark.range(5), "id")
     assert store.versions() == [1, 3]
     assert store.read().count() == 5
+
+
+def test_costs_are_exact_for_large_and_long_numbers(spark):
+    cases = [
+        ("2", "12345678901", "24691357802", "ok"),
+        ("3.14159265358979", "3", "9.42477796076937", "ok"),
+        ("0.00000000000001", "10000000000000", "0.11", "ok"),
+        ("0.00000000000001", "10000000000000", "0.1100000000001", "mismatch"),
+        ("1e-7", "0", "0", "ok"),
+        ("-1.5", "2", "-3", "ok"),
+        ("1e15", "1e15", "1e30", "ok"),
+        ("1e15", "1e15", "2e30", "mismatch"),
+        ("x", "1", "1", "bad_format"),
+        (None, "1", "1", "bad_format"),
+    ]
+    rows = cost_check(spark.createDataFrame(cases, "price string, quantity string, total_cost string, wanted string")).collect()
+    assert [r["status"] for r in rows] == [c[3] for c in cases]
+    assert rows[3]["message"] == "Total cost 0.1100000000001 does not match expected cost 0.10"
+    assert all(r["message"] for r in rows if r["status"] != "ok")
+    text = "12345678901", "1.00000000000001"
+    row = spark.createDataFrame([text], "a string, b string").select(product(to_decimal(F.col("a")), to_decimal(F.col("b"))).alias("p")).first()
+    assert row["p"] == Decimal(text[0]) * Decimal(text[1])
