@@ -87,33 +87,41 @@ def quarantine_value() -> Column:
     return F.when(F.col("rec").isNull(), raw).otherwise(_json_value(F.col("rec"), meta))
 
 
-def write_lines(df: DataFrame, value: Column, root: str) -> None:
-    """Write one JSON text per row under ``date=/hour=`` (gzip), replacing those partitions.
-
-    No shuffle: every task writes the partitions it holds.  Feed files are
-    hourly, so a task rarely spans more than one partition, and an hour of
-    any size is written by as many tasks as read it.
+def write_lines(df: DataFrame, value: Column, root: str, stats: DataFrame, counted: str) -> None:
+    """Write one JSON text per row under ``date=/hour=`` (gzip), replacing every processed partition.
+
+    ``stats`` counts the rows of each processed partition in its column
+    ``counted``.  A partition without rows gets a blank line, which readers skip,
+    in place of what an earlier run left there.  Rows are clustered by partition,
+    and adaptive execution splits large ones, so the number of files follows the
+    amount of data.
     """
-    out = df.select("date", _hour_folder().alias("hour"), value.alias("value"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    hour = _hour_folder().alias("hour")
+    emptied = stats.where(F.col(counted) == 0).select("date", hour, F.lit(None).cast("string").alias("value"))
+    out = df.select("date", hour, value.alias("value")).union(emptied)
+    (out.hint("rebalance", F.col("date"), F.col("hour")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "gzip").partitionBy("date", "hour").text(root))
 
 
+def write_stats(out: Outputs, dataset: str, stats: DataFrame, seconds: float | None) -> None:
+    """Write statistics by date and hour, so that a run of one hour leaves the day's other hours alone."""
+    write_partitioned_json(stats.withColumn("processing_time", F.lit(seconds).cast("double")), out.stats(dataset),
+                           ["date", "hour"], compression=None)
+
+
 def write_feed_outputs(out: Outputs, dataset: str, validated: DataFrame, clean_value: Column,
-                       clean_rows: DataFrame | None = None) -> DataFrame:
+                       quarantined: Column | None = None) -> DataFrame:
     """Write clean and quarantine partitions and the per-partition statistics.
 
     Returns the statistics (dataset, date, hour, processed, valid, invalid).
     """
     t0 = time.time()
     v = validated.persist(StorageLevel.MEMORY_AND_DISK)
-    clean = clean_rows if clean_rows is not None else v.where(F.size("_errors") == 0)
-    write_lines(clean, clean_value, out.clean(dataset))
-    bad = v.where(F.size("_errors") > 0)
-    write_lines(bad, quarantine_value(), out.quarantine(dataset))
     stats = S.partition_stats([v]).persist()
-    write_partitioned_json(stats.withColumn("processing_time", F.lit(time.time() - t0)), out.stats(dataset),
-                           ["date"], compression=None)
+    write_lines(v.where(F.size("_errors") == 0), clean_value, out.clean(dataset), stats, "valid")
+    write_lines(v.where(F.size("_errors") > 0), quarantine_value() if quarantined is None else quarantined,
+                out.quarantine(dataset), stats, "invalid")
+    write_stats(out, dataset, stats, time.time() - t0)
     v.unpersist()
     return stats
 
@@ -123,11 +131,8 @@ def read_clean(spark: SparkSession, out: Outputs, dataset: str, schema: str) ->
 
 
 def read_quarantine(spark: SparkSession, out: Outputs, dataset: str) -> DataFrame:
-    """Quarantined rows of the partitions whose latest statistics still count invalid lines."""
-    q = spark.read.schema(f"{QUARANTINE_SCHEMA}, date date, hour int").json(out.quarantine(dataset))
-    live = (spark.read.schema(f"{STATS_SCHEMA}, date date").json(out.stats(dataset))
-            .where(F.col("invalid") > 0).select("date", "hour"))
-    return q.join(live, ["date", "hour"], "left_semi")
+    """Quarantined rows of every partition, as its latest run left them."""
+    return spark.read.schema(f"{QUARANTINE_SCHEMA}, date date, hour int").json(out.quarantine(dataset))
 
 
 # ----------------------------------------------------------------- single-feed jobs
@@ -167,7 +172,7 @@ def transaction_quarantine_value() -> Column:
 
 
 def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFrame, product_store: DataFrame,
-                         customer_store: DataFrame, out: Outputs, start: str | None = None,
+                         customer_store: DataFrame, customers: DataFrame, out: Outputs, start: str | None = None,
                          end: str | None = None, hour: int | None = None) -> DataFrame:
     """Normalise, validate and cost-check transactions; write outputs and warnings.
 
@@ -179,22 +184,14 @@ def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFra
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(products, start, end)))
     dates = feeds.select_dates(feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
     validated = C.transaction_errors(txns, dim, product_store, prods, dates=dates).persist(StorageLevel.MEMORY_AND_DISK)
-    t0 = time.time()
-    write_lines(validated.where(F.size("_errors") == 0), transaction_clean_value(), out.clean("transactions"))
-    write_lines(validated.where(F.size("_errors") > 0), transaction_quarantine_value(),
-                out.quarantine("transactions"))
-    comp = validated.where(F.size("_errors") == 0)
-    orphan_sku = comp.where(~F.col("sku_found")).select("date", "hour", "source_path", "line_no", "transaction_id",
-                                                          "sku")
-    write_partitioned_json(orphan_sku, out.warnings("unknown_skus"), ["date"], compression=None)
-    known = customer_store.select(F.col("id").alias("customer_id"), F.lit(True).alias("_known"))
-    orphan_cust = (comp.join(known, "customer_id", "left").where(F.col("_known").isNull())
-                   .select("date", "hour", "source_path", "line_no", "transaction_id", "customer_id"))
-    write_partitioned_json(orphan_cust, out.warnings("unknown_customers"), ["date"], compression=None)
-    stats = S.partition_stats([validated]).persist()
-    write_partitioned_json(stats.withColumn("processing_time", F.lit(time.time() - t0)), out.stats("transactions"),
-                           ["date"], compression=None)
-    validated.unpersist()
+    lines = C.complete(validated)
+    place = ["date", "hour", "source_path", "line_no", "transaction_id"]
+    write_partitioned_json(lines.where(~F.col("sku_found")).select(*place, "sku"), out.warnings("unknown_skus"), ["date", "hour"],
+                           compression=None)
+    unknown = C.unknown_customers(lines, customer_store, feeds.prepare(feeds.select_dates(customers, None, end)))
+    write_partitioned_json(unknown.select(*place, "customer_id"), out.warnings("unknown_customers"), ["date", "hour"],
+                           compression=None)
+    stats = write_feed_outputs(out, "transactions", validated, transaction_clean_value(), transaction_quarantine_value())
     return stats.select("date", "hour", "processed", "valid", "invalid")
 
 
@@ -210,8 +207,7 @@ def apply_erasure(spark: SparkSession, feed: DataFrame, store: DataFrame, out: O
     masked = E.final_store(versions, pairs, clock=clock)
     out.customers.write(masked, "id")
     stats = erasure_stats_of(E.outcomes(reqs, pairs)).persist()
-    write_partitioned_json(stats.withColumn("processing_time", F.lit(time.time() - t0)),
-                           out.stats("erasure-requests"), ["date"], compression=None)
+    write_stats(out, "erasure-requests", stats, time.time() - t0)
     return stats
 
 
@@ -302,22 +298,14 @@ def run_days(spark: SparkSession, inputs, out: Outputs | None, start: str, end:
         return S.daily_rollup(stats, er)
     s_c = write_feed_outputs(out, "customers", cust, F.to_json(F.col("rec")))
     s_p = write_feed_outputs(out, "products", prod, F.to_json(F.col("rec")))
-    t0 = time.time()
-    tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
-    write_lines(tx.where(F.size("_errors") == 0), transaction_clean_value(), out.clean("transactions"))
-    write_lines(tx.where(F.size("_errors") > 0), transaction_quarantine_value(), out.quarantine("transactions"))
-    s_t = S.partition_stats([tx]).persist()
-    write_partitioned_json(s_t.withColumn("processing_time", F.lit(time.time() - t0)), out.stats("transactions"),
-                           ["date"], compression=None)
+    s_t = write_feed_outputs(out, "transactions", tx, transaction_clean_value(), transaction_quarantine_value())
     er = hist.erasure_stats().persist()
-    write_partitioned_json(er.withColumn("processing_time", F.lit(None).cast("double")),
-                           out.stats("erasure-requests"), ["date"], compression=None)
+    write_stats(out, "erasure-requests", er, None)
     out.customers.write(hist.final_store(), "id")
     products_upto = feeds.prepare(feeds.select_dates(inputs.product_feed, None, end))
     out.products.write(D.product_snapshot(inputs.product_store, products_upto, clock), "sku")
     rollup = S.daily_rollup(s_c.unionByName(s_p).unionByName(s_t), er)
     write_partitioned_json(rollup, out.daily_rollup, ["date"], compression=None)
-    tx.unpersist()
     return spark.read.schema("datasets_processed array<string>, total_records bigint, valid_records bigint, "
                              "invalid_records bigint, anonymized_records bigint, date date").json(out.daily_rollup) \
         .select("date", "datasets_processed", "total_records", "valid_records", "invalid_records",

@@ -262,17 +262,9 @@ def orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Complete transactions whose customer is unknown on their date: not in the
     store and not sent in the customer feed on or before that date."""
     t = Tables(spark, folder)
-    rec = F.col("rec")
-    id_v = R.field(rec, "id")
-    seen = (t.prepared("customer_feed").where(F.col("is_object") & R.truthy(id_v))
-            .groupBy(R.text(id_v).alias("customer_id")).agg(F.min("date").alias("first_seen")))
-    stored = t.customer_store.select(F.col("id").alias("customer_id"), F.lit(None).cast("date").alias("first_seen"))
-    known = stored.unionByName(seen).groupBy("customer_id").agg(
-        F.bool_or(F.col("first_seen").isNull()).alias("_stored"), F.min("first_seen").alias("first_seen"))
     lines = C.complete(normalized_transactions(t))
-    j = lines.join(known, "customer_id", "left")
-    is_known = F.coalesce(F.col("_stored"), F.lit(False)) | F.coalesce(F.col("first_seen") <= F.col("date"), F.lit(False))
-    return j.where(~is_known).select("source_path", "line_no", "transaction_id", "customer_id")
+    return C.unknown_customers(lines, t.customer_store, t.prepared("customer_feed")) \
+        .select("source_path", "line_no", "transaction_id", "customer_id")
 
 
 def reconcile_costs(spark: SparkSession, folder: str) -> DataFrame:
@@ -469,7 +461,7 @@ def hourly_batch(spark: SparkSession, folder: str, run_date: str = DEFAULT_HOURL
     out = J.Outputs(spark, new_work_dir(spark, "hourly"))
     J.process_products(spark, t.product_feed, t.product_store, out, run_date, run_date, hour)
     J.process_customers(spark, t.customer_feed, t.customer_store, out, run_date, run_date, hour)
-    J.process_transactions(spark, t.txn_feed, t.product_feed, t.product_store, t.customer_store, out,
+    J.process_transactions(spark, t.txn_feed, t.product_feed, t.product_store, t.customer_store, t.customer_feed, out,
                            run_date, run_date, hour)
     return J.hourly_rollup(t, start, run_date, hour)
 
@@ -491,7 +483,7 @@ def process_products(spark: SparkSession, folder: str) -> DataFrame:
 def process_transactions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     out = J.Outputs(spark, new_work_dir(spark, "transactions"))
-    return J.process_transactions(spark, t.txn_feed, t.product_feed, t.product_store, t.customer_store, out)
+    return J.process_transactions(spark, t.txn_feed, t.product_feed, t.product_store, t.customer_store, t.customer_feed, out)
 
 
 def apply_erasure(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Partitioned file sinks and versioned snapshots.
 
 Clean and quarantine tables are gzip NDJSON partitioned by ``date`` and
-``hour``; statistics are JSON partitioned by ``date``.  Writes use dynamic
+``hour``, as are the statistics of their partitions.  Writes use dynamic
 partition overwrite, so a rerun replaces exactly the partitions it writes.
 
 Stores (customers, products) are versioned snapshots: each write goes to a
@@ -26,9 +26,10 @@ def write_partitioned_json(df: DataFrame, root: str, partition_cols: list[str],
     """Write rows as NDJSON under ``col=value`` folders, replacing only those partitions.
 
     Nulls are written as JSON nulls.  Rows are first clustered by the
-    partition columns so each partition gets few files.
+    partition columns, where adaptive execution splits large partitions, so
+    that the number of files follows the amount of data.
     """
-    writer = (df.repartition(*partition_cols).write.mode("overwrite")
+    writer = (df.hint("rebalance", *map(F.col, partition_cols)).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .option("ignoreNullFields", "false")
               .partitionBy(*partition_cols))
