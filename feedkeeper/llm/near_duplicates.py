@@ -21,6 +21,10 @@ SHINGLE, SIMILAR = 5, 0.8
 #: A pair at the limit shares one of 24 bands of 4 registers with a chance above 0.99999.
 BANDS, BAND_SIZE = 24, 4
 REGISTERS = BANDS * BAND_SIZE
+#: Text bytes in a block of a bucket, and the least that a text counts for.
+BLOCK_BYTES, LEAST_BYTES = 4 << 20, 16 << 10
+#: Cells of the matrices that compare a block's texts.
+CELLS = 4 << 20
 
 
 def shingles(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,6 +93,79 @@ def similarity(a: bytes, b: bytes) -> float:
     return float((1 / ((xs[-1] - xs[upto[both]]) / x[both] + ys[upto[both]] / y[both])).sum())
 
 
+def most_similar(texts: list[bytes]) -> np.ndarray:
+    """An upper bound of the similarity of every two texts; exact where no shingle repeats within a text.
+
+    With s and t the shares of either text's shingles that the other one has too,
+    the probability Jaccard similarity is at most st / (s + t - st).
+    """
+    owner, keys, counts = shingles(texts)
+    weights = counts / np.maximum(np.bincount(owner, counts, len(texts)), 1)[owner]
+    _, column, spread = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(spread[column] > 1)
+    shared = shared[np.argsort(column[shared], kind="stable")]
+    owner, weights = owner[shared], weights[shared]
+    column = np.unique(column[shared], return_inverse=True)[1]
+    share = np.zeros((len(texts), len(texts)), np.float32)
+    width = max(1, CELLS // len(texts))
+    for start in range(0, int(column.max(initial=-1)) + 1, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        part = np.zeros((len(texts), width), np.float32)
+        part[owner[a:b], column[a:b] - start] = weights[a:b]
+        share += part @ (part > 0).astype(np.float32).T
+    both = share * share.T
+    return both / np.maximum(share + share.T - both, 1e-9)
+
+
+def links(texts: list[bytes], roots: list[bytes]) -> list[tuple[bytes, bytes]]:
+    """Pairs of roots that similar texts join; as few as join all that belong together."""
+    above = {root: root for root in roots}
+
+    def top(root: bytes) -> bytes:
+        while above[root] != root:
+            above[root] = root = above[above[root]]
+        return root
+
+    found = []
+    # The margin is for the rounding of the bound.
+    for i, row in enumerate(most_similar(texts) >= SIMILAR - 1e-4):
+        for j in np.flatnonzero(row[:i]):
+            a, b = top(roots[i]), top(roots[j])
+            if a != b and similarity(texts[i], texts[j]) >= SIMILAR:
+                above[max(a, b)] = min(a, b)
+                found.append((a, b))
+    return found
+
+
+def remaining_links(rows: DataFrame, ends: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of roots (``a``, ``b``) joined by similar texts of one bucket, neither of which is an end of it.
+
+    A bucket's texts are dealt into blocks of bounded size, and every two blocks
+    are compared. Blocks of the bucket's largest class are not compared with each
+    other, so that a few other texts beside many copies cost little.
+    """
+    weight = F.greatest(F.octet_length("words"), F.lit(LEAST_BYTES)).cast("long").alias("weight")
+    known = texts.select("text_key", weight).join(roots, "text_key", "left").select("text_key", "weight", F.coalesce("root", "text_key").alias("root"))
+    inner = rows.join(ends, "bucket").where("text_key != low and text_key != high").select("bucket", "text_key").distinct()
+    members = inner.join(known, "text_key").checkpoint()
+    parts = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
+    open_buckets = (parts.groupBy("bucket").agg(F.count("root").alias("n"), F.sum("weight").alias("all"), F.max(F.struct("weight", "root")).alias("main")).where("n > 1")
+                    .select("bucket", F.col("main.root").alias("main"), F.ceil((F.col("all") - F.col("main.weight")) / BLOCK_BYTES).alias("others"),
+                            F.ceil(F.col("main.weight") / BLOCK_BYTES).alias("mains")).checkpoint())
+    spread = F.xxhash64("text_key")
+    block = F.when(F.col("root") == F.col("main"), F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others"))
+    # Blocks below ``others`` meet all blocks, those of the largest class only these.
+    partners = F.sequence(F.lit(0).cast("long"), F.when(F.col("block") < F.col("others"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1)
+    dealt = (members.join(open_buckets, "bucket").withColumn("block", block).withColumn("partner", F.explode(partners)).where("block != partner")
+             .select("bucket", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("two"), "text_key", "root"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        pairs = links([x.encode() for x in table["words"].to_pylist()], table["root"].to_pylist())
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
+
+    return dealt.join(texts, "text_key").groupBy("bucket", "one", "two").applyInArrow(compare, "a binary, b binary")
+
+
 def text_key(text: str = "text", key: str = "doc_id") -> Column:
     """Equal for equal texts; null texts are told apart by their document's id."""
     return F.unhex(F.md5(F.coalesce(F.concat(F.lit("t"), text), F.concat(F.lit("n"), F.coalesce(F.col(key).cast("string"), F.lit(""))))))
@@ -97,9 +174,10 @@ def text_key(text: str = "text", key: str = "doc_id") -> Column:
 def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Each distinct text's ``text_key`` with ``holder``, the least id that has it, and ``class_id``, the least id in its class.
 
-    In every bucket each text is compared with the least and the greatest text
-    key only, so that large groups of copies cost no more than their size. As
-    these differ between the bands, members of a group stay connected.
+    In every bucket each text is first compared with the least and the greatest
+    text key only, which joins large groups of copies at the cost of their size.
+    Then the texts of a bucket that are not yet in one class are compared with
+    each other.
     """
     checkpoint_root(docs.sparkSession)
     marked = map_texts(docs, lambda: bands, "buckets array<long>", [F.col(key).alias("id"), text_key(text, key).alias("text_key")], text).checkpoint()
@@ -120,8 +198,10 @@ def classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     edges = compared.select("a", "b", "one", "other").mapInArrow(verify, "a binary, b binary")
-    grouped = holders.join(components(edges).withColumnRenamed("node", "text_key"), "text_key", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "text_key")).checkpoint()
+    roots = components(edges).withColumnRenamed("node", "text_key")
+    joined = components(remaining_links(rows, ends, texts, roots)).select(F.col("node").alias("root"), F.col("root").alias("above"))
+    grouped = holders.join(roots, "text_key", "left").withColumn("root", F.coalesce("root", "text_key")).join(joined, "root", "left")
+    grouped = grouped.select("text_key", "holder", F.coalesce("above", "root").alias("root")).checkpoint()
     least = grouped.groupBy("root").agg(F.min("holder").alias("class_id"))
     return grouped.join(least, "root").select("text_key", "holder", "class_id")
 
