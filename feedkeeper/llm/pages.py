@@ -3,13 +3,14 @@
 Block tags end lines. The text lengths of neighbouring lines are added up; where
 the sum surges past a threshold the article begins, where it dives to nothing it
 ends. Menus, forms, adverts and other parts that their tags or classes name are
-blank lines, as is text that is all links.
+blank lines unless they hold most of the text, as is text that is all links.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,63 +32,151 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrum
          "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted",
          "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 
+#: Words that make the next one say how a page is laid out, as in "has-sidebar".
+LAYOUT = {"has", "no", "with", "without"}
+#: Tags that end an open paragraph.
+ENDS_P = set("""address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+             header hr li main menu nav ol p pre section table ul""".split())
+#: Elements that a tag ends if they are open, and those that they must not lie outside of.
+ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)), "tr": (("tr",), ("table",)),
+        "td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")), "body": (("head",), ()), "a": (("a",), ())}
+
 
 def _marked(attributes: str) -> bool:
-    return any(word in MARKS for value in IDENTITY.findall(attributes) for word in re.split(r"[^a-z]+", value.lower()))
+    for value in IDENTITY.findall(attributes):
+        words = re.split(r"[^a-z]+", value.lower())
+        if any(word in MARKS and before not in LAYOUT for before, word in zip(["", *words], words)):
+            return True
+    return False
+
+
+class Part:
+    """An element that its tag or class says is not the article."""
+
+    def __init__(self, outer: Part | None, least: int):
+        self.outer, self.least = outer, least
+        self.own = self.length = 0
+        self.main = self.kept = False
+
+
+def keep_large(parts: list[Part], plain: int) -> None:
+    """Keep each part that holds the main element or more text than stands outside of all parts (``plain``).
+
+    The text of a part that is kept counts as outside for the parts within it.
+    """
+    for part in reversed(parts):
+        part.length += part.own
+        if part.outer:
+            part.outer.length += part.length
+            part.outer.main |= part.main
+    inner = defaultdict(list)
+    for part in parts:
+        inner[part.outer].append(part)
+    level = inner[None]
+    while level:
+        kept = [part for part in level if part.main or part.length > plain and part.length >= part.least]
+        for part in kept:
+            part.kept = True
+            plain += part.own
+        level = [x for part in kept for x in inner[part]]
 
 
 def lines(page: str) -> list[tuple[str, int, bool]]:
     """Each line's text, the length of its text outside links, and whether it lies in an article element."""
-    found: list[tuple[str, int, bool]] = []
-    parts: list[str] = []
-    free, links, inside = 0, 0, 0
-    skipping, depth = "", 0
+    found: list[tuple[str | None, int, bool, Part | None]] = []
+    texts: list[str] = []
+    free, link = 0, False
+    parts: list[Part] = []
+    part: Part | None = None
+    # Open elements with the part around them, the places of each name, and those of block elements.
+    opened: list[tuple[str, Part | None]] = []
+    places: dict[str, list[int]] = defaultdict(list)
+    blocks: list[int] = []
     at = 0
 
+    def inside() -> bool:
+        return bool(places["article"] or places["main"])
+
     def end() -> None:
         nonlocal free
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text or skipping:
-            found.append((text, free if text else 0, inside > 0))
-        parts.clear()
+        text = " ".join(html.unescape("".join(texts)).split())
+        if text:
+            found.append((text, free, inside(), part))
+            if part:
+                part.own += free
+        texts.clear()
         free = 0
 
+    def close(place: int) -> None:
+        nonlocal part, link
+        while len(opened) > place:
+            name, outer = opened.pop()
+            if outer is not part:
+                end()
+                part = outer
+            places[name].pop()
+            if name not in INLINE:
+                blocks.pop()
+            link &= name != "a"
+
     for tag in TOKEN.finditer(page):
         if tag.start() < at:
             continue
-        if not skipping:
-            text = page[at:tag.start()]
-            parts.append(text)
-            free += 0 if links else len(text.strip())
+        text = page[at:tag.start()]
+        texts.append(text)
+        free += 0 if link else len(text.strip())
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
             continue
-        closing = bool(tag[1])
-        if skipping:
-            if name == skipping:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipping = ""
-            continue
         if name not in INLINE:
             end()
-        if name == "a":
-            links = 0 if closing else 1
-        elif name in ("article", "main"):
-            inside = max(0, inside + (-1 if closing else 1))
-        if not closing and name not in VOID and (name in SKIPPED and not (name == "header" and inside) or tag[3] and name not in ("html", "body", "article", "main") and _marked(tag[3])):
-            skipping, depth = name, 1
+        if tag[1]:
+            link &= name != "a"
+            if places[name] and (name not in INLINE or not blocks or places[name][-1] > blocks[-1]):
+                close(places[name][-1])
+            continue
+        if name in ENDS_P and places["p"]:
+            close(places["p"][-1])
+        if name in ENDS:
+            last, bound = (max((places[x][-1] for x in names if places[x]), default=-1) for names in ENDS[name])
+            if last > bound and (name != "a" or not blocks or last > blocks[-1]):
+                close(last)
+        if name in VOID or name == "svg" and tag[3].endswith("/"):
+            continue
+        if name in RAW:
+            found.append(("", 0, False, part))
+            ending = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            at = ending.end() if ending else len(page)
+            continue
+        outer = part
+        marked = bool(tag[3]) and name not in ("html", "body", "article", "main") and _marked(tag[3])
+        if marked or name in SKIPPED and not (name == "header" and inside()):
+            before = len(found)
             end()
-            if name in RAW:
-                close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
-                at = close.end() if close else len(page)
-                skipping = ""
-    if not skipping:
-        parts.append(page[at:])
-        free += len(page[at:].strip())
-        end()
-    return found
+            part = Part(outer, 1 if name == "form" and not marked else SURGE)
+            parts.append(part)
+            if len(found) == before:
+                found.append((None, 0, False, part))
+        elif name == "main" and part:
+            part.main = True
+        link |= name == "a"
+        places[name].append(len(opened))
+        if name not in INLINE:
+            blocks.append(len(opened))
+        opened.append((name, outer))
+    texts.append(page[at:])
+    free += 0 if link else len(page[at:].strip())
+    end()
+    keep_large(parts, sum(length for _, length, _, own in found if own is None))
+    kept = []
+    for text, length, within, own in found:
+        if text is None:  # Where a part begins: one blank line if it is left out.
+            if not own.kept and (own.outer is None or own.outer.kept):
+                kept.append(("", 0, False))
+        elif own is None or own.kept:
+            kept.append((text, length, within))
+    return kept
 
 
 def main_text(page: str) -> str:
