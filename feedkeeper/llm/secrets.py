@@ -2,7 +2,8 @@
 
 The patterns' findings always count. The network reads every other token that
 looks like a key, with its surroundings, and adds those that resemble the known
-findings. It learns from the patterns' findings and from ordinary tokens.
+findings. It learns from the patterns' findings and from ordinary tokens; other
+tokens that look like a key are what it judges, so it learns nothing from them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(rb"[A-Za-z0-9+/_=-]{8,}")
+#: Words and short numbers joined by signs, such as a dated path: no key, though long and with digits.
+HARMLESS = re.compile(rb"[+/_=-]*(?:(?:[0-9]{1,8}|[A-Z]?[a-z]{1,14}|[A-Z]{2,14})(?:[+/_=-]+|\Z))+")
 #: What a text must hold for an assignment, in lower case.
 _NAMES = (b"passw", b"secret", b"token", b"api")
 
@@ -59,9 +62,12 @@ def candidates(text: bytes, spans: list[Span]) -> list[tuple[int, int]]:
 
 
 def ordinary(text: bytes, spans: list[Span]) -> list[tuple[int, int]]:
-    """Every fiftieth word of eight letters or more outside the spans: what a secret is not."""
+    """What a secret is not: every fiftieth word of eight letters or more, and long tokens made of words and short numbers."""
+    unknown = candidates(text, spans)
+    harmless = [(a, b) for a, b in unknown if HARMLESS.fullmatch(text, a, b)]
+    taken = [(s, e) for s, _, e in spans] + unknown
     words = [m.span() for m in WORD.finditer(text)][::50]
-    return [(a, b) for a, b in words if not any(s < b and a < e for s, _, e in spans)]
+    return harmless + [(a, b) for a, b in words if not any(s < b and a < e for s, e in taken)]
 
 
 def _classes() -> np.ndarray:
@@ -152,7 +158,7 @@ def train(docs: DataFrame, text: str = "text", key: str = "doc_id") -> TokenNetw
             for t in texts:
                 spans = pattern_spans(t)
                 found.append([bytes(r) for r in windows(t, [(s, e) if k else (ASSIGN.match(t, s).start(2), e) for s, k, e in spans])])
-                plain.append([bytes(r) for r in windows(t, candidates(t, spans) + ordinary(t, spans))])
+                plain.append([bytes(r) for r in windows(t, ordinary(t, spans))])
             return found, plain
 
         return run
