@@ -9,6 +9,7 @@ tokens that look like a key are what it judges, so it learns nothing from them.
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from feedkeeper.llm.texts import map_texts
 
+log = logging.getLogger(__name__)
+
 KINDS = ("assign", "access", "hex", "net")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
@@ -31,7 +34,7 @@ _NAMES = (b"passw", b"secret", b"token", b"api")
 
 BEFORE, INSIDE, AFTER = 24, 40, 8
 FILTERS, REACH = 12, 5
-#: Documents (about) whose tokens train the network, and tokens taken of either label.
+#: Documents (about) whose ordinary tokens train the network, and tokens taken of either label.
 SAMPLE, TOKENS = 20_000, 1_000
 #: Share of held-out findings that the network's threshold must let through.
 RECALL = 0.98
@@ -148,29 +151,33 @@ def fit(rows: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float = 0
 
 
 def train(docs: DataFrame, text: str = "text", key: str = "doc_id") -> TokenNetwork | None:
-    """Fit the network on tokens of about ``SAMPLE`` documents, at most ``TOKENS`` of either label."""
-    total = max(1, docs.count())
-    part = docs.where(F.col(text).isNotNull() & (F.pmod(F.xxhash64(F.col(key)), F.lit(total)) < SAMPLE))
+    """Fit the network on the patterns' findings in all documents and ordinary tokens of about ``SAMPLE``, at most ``TOKENS`` of either.
 
-    def make():
+    None, with a warning in the log, if there are too few of either.
+    """
+
+    def make_found():
         def run(texts):
-            found, plain = [], []
-            for t in texts:
-                spans = pattern_spans(t)
-                found.append([bytes(r) for r in windows(t, [(s, e) if k else (ASSIGN.match(t, s).start(2), e) for s, k, e in spans])])
-                plain.append([bytes(r) for r in windows(t, ordinary(t, spans))])
-            return found, plain
+            return [[[bytes(r) for r in windows(t, [(s, e) if k else (ASSIGN.match(t, s).start(2), e) for s, k, e in pattern_spans(t)])] for t in texts]]
 
         return run
 
-    tokens = map_texts(part, make, "found array<binary>, plain array<binary>", [], text)
+    def make_plain():
+        return lambda texts: [[[bytes(r) for r in windows(t, ordinary(t, pattern_spans(t)))] for t in texts]]
+
+    whole = docs.where(F.col(text).isNotNull())
+    part = whole.where(F.pmod(F.xxhash64(F.col(key)), F.lit(max(1, docs.count()))) < SAMPLE)
     rows, labels = [], []
-    for label, column in ((1, "found"), (0, "plain")):
-        one = tokens.select(F.explode(column).alias("row")).groupBy("row").count().orderBy(F.xxhash64("row"), "row").limit(TOKENS)
+    for label, source, make in ((1, whole, make_found), (0, part, make_plain)):
+        tokens = map_texts(source, make, "rows array<binary>", [], text)
+        one = tokens.select(F.explode("rows").alias("row")).groupBy("row").count().orderBy(F.xxhash64("row"), "row").limit(TOKENS)
         got = [np.frombuffer(r["row"], np.uint8) for r in one.select("row").toArrow().to_pylist()]
         rows += got
         labels += [label] * len(got)
-    return fit(np.array(rows), np.array(labels)) if rows else None
+    net = fit(np.array(rows), np.array(labels)) if rows else None
+    if net is None:
+        log.warning("Only the patterns look for secrets: %d findings and %d ordinary tokens are too few to train the network.", sum(labels), len(labels) - sum(labels))
+    return net
 
 
 def find_spans(text: bytes, net: TokenNetwork | None) -> list[Span]:
