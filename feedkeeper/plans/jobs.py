@@ -171,6 +171,17 @@ def transaction_quarantine_value() -> Column:
     return F.when(F.col("normalized"), norm).otherwise(quarantine_value())
 
 
+def write_warnings(out: Outputs, validated: DataFrame, customer_store: DataFrame, customers: DataFrame) -> None:
+    """Write the transaction lines whose product or customer is unknown."""
+    lines = C.complete(validated)
+    place = ["date", "hour", "source_path", "line_no", "transaction_id"]
+    write_partitioned_json(lines.where(~F.col("sku_found")).select(*place, "sku"), out.warnings("unknown_skus"), ["date", "hour"],
+                           compression=None)
+    unknown = C.unknown_customers(lines, customer_store, customers)
+    write_partitioned_json(unknown.select(*place, "customer_id"), out.warnings("unknown_customers"), ["date", "hour"],
+                           compression=None)
+
+
 def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFrame, product_store: DataFrame,
                          customer_store: DataFrame, customers: DataFrame, out: Outputs, start: str | None = None,
                          end: str | None = None, hour: int | None = None) -> DataFrame:
@@ -184,13 +195,7 @@ def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFra
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(products, start, end)))
     dates = feeds.select_dates(feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
     validated = C.transaction_errors(txns, dim, product_store, prods, dates=dates).persist(StorageLevel.MEMORY_AND_DISK)
-    lines = C.complete(validated)
-    place = ["date", "hour", "source_path", "line_no", "transaction_id"]
-    write_partitioned_json(lines.where(~F.col("sku_found")).select(*place, "sku"), out.warnings("unknown_skus"), ["date", "hour"],
-                           compression=None)
-    unknown = C.unknown_customers(lines, customer_store, feeds.prepare(feeds.select_dates(customers, None, end)))
-    write_partitioned_json(unknown.select(*place, "customer_id"), out.warnings("unknown_customers"), ["date", "hour"],
-                           compression=None)
+    write_warnings(out, validated, customer_store, feeds.prepare(feeds.select_dates(customers, None, end)))
     stats = write_feed_outputs(out, "transactions", validated, transaction_clean_value(), transaction_quarantine_value())
     return stats.select("date", "hour", "processed", "valid", "invalid")
 
@@ -287,8 +292,8 @@ def run_days(spark: SparkSession, inputs, out: Outputs | None, start: str, end:
 
     Requests dated D are applied on D + 1 after that day's customers, also on
     days without input; requests dated ``end`` are left for the next run.
-    With ``out`` the clean, quarantine and statistics tables of every date and
-    the final stores are written; the daily roll-up is returned.
+    With ``out`` the clean, quarantine, warning and statistics tables of every
+    date and the final stores are written; the daily roll-up is returned.
     """
     cust, prod, tx = feed_stats(inputs, start, end, hour)
     hist = history_for(inputs, start, end, hour, clock)
@@ -298,6 +303,8 @@ def run_days(spark: SparkSession, inputs, out: Outputs | None, start: str, end:
         return S.daily_rollup(stats, er)
     s_c = write_feed_outputs(out, "customers", cust, F.to_json(F.col("rec")))
     s_p = write_feed_outputs(out, "products", prod, F.to_json(F.col("rec")))
+    tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
+    write_warnings(out, tx, inputs.customer_store, feeds.prepare(feeds.select_dates(inputs.customer_feed, None, end)))
     s_t = write_feed_outputs(out, "transactions", tx, transaction_clean_value(), transaction_quarantine_value())
     er = hist.erasure_stats().persist()
     write_stats(out, "erasure-requests", er, None)
@@ -312,14 +319,35 @@ def run_days(spark: SparkSession, inputs, out: Outputs | None, start: str, end:
                 "anonymized_records")
 
 
-def hourly_rollup(inputs, start: str, run_date: str, hour: int, clock: Column | None = None) -> DataFrame:
-    """Roll-up row of one hour of ``run_date``; the store before it is the state
-    the daily runs from ``start`` left on the previous day."""
+def run_hour(spark: SparkSession, inputs, out: Outputs, start: str, run_date: str, hour: int, clock: Column | None = None) -> DataFrame:
+    """Run one hour of ``run_date`` after the daily runs from ``start`` to the day before.
+
+    The stores written hold the earlier days' records too, and the customer
+    store has all requests of the day before applied. Returns the hour's roll-up.
+    """
+    prev = _day_before(run_date)
+    hist = hour_history(inputs, start, run_date, hour, clock)
+    write_feed_outputs(out, "customers", V.validate_customers(_prepared(inputs.customer_feed, run_date, run_date, hour)), F.to_json(F.col("rec")))
+    out.customers.write(hist.final_store(), "id")
+    write_feed_outputs(out, "products", V.validate_products(_prepared(inputs.product_feed, run_date, run_date, hour)), F.to_json(F.col("rec")))
+    products = _prepared(inputs.product_feed, None, prev, None).unionByName(_prepared(inputs.product_feed, run_date, run_date, hour))
+    out.products.write(D.product_snapshot(inputs.product_store, products, clock), "sku")
+    process_transactions(spark, inputs.txn_feed, inputs.product_feed, inputs.product_store, inputs.customer_store, inputs.customer_feed, out,
+                         run_date, run_date, hour)
+    return hourly_rollup(inputs, hist, run_date, hour)
+
+
+def hour_history(inputs, start: str, run_date: str, hour: int, clock: Column | None = None) -> History:
+    """Customer history of the daily runs from ``start`` to the day before ``run_date``, and of one hour of it."""
     prev = _day_before(run_date)
-    cust_hist = _prepared(inputs.customer_feed, start, prev, None).unionByName(
-        _prepared(inputs.customer_feed, run_date, run_date, hour))
+    customers = _prepared(inputs.customer_feed, start, prev, None).unionByName(_prepared(inputs.customer_feed, run_date, run_date, hour))
     requests = V.validate_erasure_requests(_prepared(inputs.erasure_feed, _day_before(start), prev, None))
-    hist = History(inputs.customer_store, cust_hist, requests, clock=clock)
+    return History(inputs.customer_store, customers, requests, clock=clock)
+
+
+def hourly_rollup(inputs, hist: History, run_date: str, hour: int) -> DataFrame:
+    """Roll-up row of one hour of ``run_date``, with the records that ``hist`` masks on that day."""
+    prev = _day_before(run_date)
     cust, prod, tx = feed_stats(inputs, run_date, run_date, hour)
     stats = S.partition_stats([cust, prod, tx]).select(
         "date", "hour", "dataset", "processed", "valid", "invalid", F.lit(0).cast("bigint").alias("anonymized"))
@@ -338,4 +366,4 @@ def hourly_rollup(inputs, start: str, run_date: str, hour: int, clock: Column |
 
 
 __all__ = ["Outputs", "process_customers", "process_products", "process_transactions", "apply_erasure",
-           "run_days", "History", "history_for", "hourly_rollup", "read_clean", "read_quarantine"]
+           "run_days", "run_hour", "History", "history_for", "hour_history", "hourly_rollup", "read_clean", "read_quarantine"]

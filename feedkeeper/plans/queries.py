@@ -459,11 +459,7 @@ def hourly_batch(spark: SparkSession, folder: str, run_date: str = DEFAULT_HOURL
     t = Tables(spark, folder)
     start, _ = _span(t)
     out = J.Outputs(spark, new_work_dir(spark, "hourly"))
-    J.process_products(spark, t.product_feed, t.product_store, out, run_date, run_date, hour)
-    J.process_customers(spark, t.customer_feed, t.customer_store, out, run_date, run_date, hour)
-    J.process_transactions(spark, t.txn_feed, t.product_feed, t.product_store, t.customer_store, t.customer_feed, out,
-                           run_date, run_date, hour)
-    return J.hourly_rollup(t, start, run_date, hour)
+    return J.run_hour(spark, t, out, start, run_date, hour)
 
 
 # ----------------------------------------------------------------- jobs with outputs

@@ -51,3 +51,27 @@ def test_warnings_name_the_orphans(spark, small, tmp_path):
     for name, query in (("unknown_customers", Q.orphan_customers), ("unknown_skus", Q.orphan_skus)):
         written = {(r["source_path"], r["line_no"]) for r in spark.read.json(out.warnings(name)).collect()}
         assert written == {(r["source_path"], r["line_no"]) for r in query(spark, small).collect()} != set()
+
+
+def test_an_hour_run_writes_the_masked_store_of_all_days(spark, small, tmp_path):
+    t = Tables(spark, small)
+    start, _ = Q._span(t)
+    date, hour = Q.DEFAULT_HOURLY_RUN
+    out = J.Outputs(spark, str(tmp_path))
+    rollup = J.run_hour(spark, t, out, start, date, hour).collect()
+    rows = {r["id"]: r for r in out.customers.read().collect()}
+    earlier = J._prepared(t.customer_feed, start, J._day_before(date), None)
+    ids = {r[0] for r in earlier.selectExpr("try_variant_get(parse_json(line), '$.id', 'string') id").where("id is not null").collect()}
+    assert ids and ids <= set(rows)
+    assert sum(bool(r["_anonymized"]) for r in rows.values()) >= sum(r["anonymized_records"] for r in rollup)
+    assert any(r["_anonymized"] for r in rows.values())
+
+
+def test_a_day_run_warns_of_orphans(spark, small, tmp_path):
+    t = Tables(spark, small)
+    start, end = Q._span(t)
+    out = J.Outputs(spark, str(tmp_path))
+    J.run_days(spark, t, out, start, end)
+    for name, query in (("unknown_customers", Q.orphan_customers), ("unknown_skus", Q.orphan_skus)):
+        assert (query(spark, small).count() > 0) == any((tmp_path / "warnings" / name).glob("date=*/hour=*/*.json"))
+    assert (tmp_path / "warnings").is_dir()
