@@ -28,9 +28,9 @@ INSIDE = 50
 #: Bits of the filter's places: 16 MB, however many phrases there are.
 FILTER_BITS = 27
 #: Runs of words that a hash partition is to hold on average.
-PARTITION_MASS = 20_000_000
-#: Distinct runs that a task gathers before it passes them on.
-GATHERED = 2_000_000
+PARTITION_MASS = 8_000_000
+#: Distinct runs that a task gathers before it passes them on: hashes in the first pass, texts in the second.
+GATHERED, GATHERED_TEXTS = 1_000_000, 200_000
 
 #: A-Z in lower case; all that ends a piece becomes a full stop, which then stands in no word.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -57,12 +57,12 @@ class Runs:
 
 
 def word_hashes() -> WordTable:
-    return WordTable(lambda words: hashed(words)[:, None])
+    return WordTable(lambda words: hashed(words)[:, None], 100_000)
 
 
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """A batch's texts (its second column) by language, some megabytes at a time."""
-    for part in slices(batch, 1, 8 << 20):
+    """A batch's texts (its second column) by language, a few megabytes at a time."""
+    for part in slices(batch, 1):
         texts: dict[str, list[bytes]] = {}
         for language, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()):
             texts.setdefault(language, []).append(text)
@@ -202,7 +202,7 @@ def count_runs(texts: DataFrame, passed: np.ndarray, least: int = LEAST) -> Data
                             mine[key][1] += n
                         else:
                             mine[key] = [b" ".join(runs.words[start:start + size]), n]
-                if sum(map(len, known.values())) > GATHERED // 2:
+                if sum(map(len, known.values())) > GATHERED_TEXTS:
                     yield flush()
         yield flush()
 
