@@ -31,6 +31,11 @@ FILTER_BITS = 27
 PARTITION_MASS = 8_000_000
 #: Distinct runs that a task gathers before it passes them on: hashes in the first pass, texts in the second.
 GATHERED, GATHERED_TEXTS = 1_000_000, 200_000
+#: Counters in a row, so that Arrow batches of many rows stay small, and those that are merged at once.
+ROW, MERGED = 256, 500_000
+
+#: Parts of a language's phrases that are ranked apart before the best of all are.
+SHARES = 64
 
 #: A-Z in lower case; all that ends a piece becomes a full stop, which then stands in no word.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -110,11 +115,11 @@ def _summaries(texts: DataFrame, bits: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             keys, counts = merged(*map(np.concatenate, zip(*gathered)))
             bounds = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64))
-            rows = []
+            rows, small = [], counts.astype(np.uint32)
             for part, (a, b) in enumerate(zip(bounds, np.append(bounds[1:], len(keys)))):
                 if b > a:
                     rows.append((part, int(counts[a:b].sum()), None, None))
-                    rows.append((part, None, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()))
+                    rows += [(part, None, keys[i:min(i + ROW, b)].tobytes(), small[i:min(i + ROW, b)].tobytes()) for i in range(a, b, ROW)]
             types = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
             columns = list(zip(*rows)) or [()] * 4
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["part", "mass", "keys", "counts"])
@@ -147,23 +152,32 @@ def frequent_filter(texts: DataFrame, bits: int, least: int = LEAST) -> np.ndarr
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, mass, summary = None, 0, None
+        waiting: list[tuple[bytes, bytes]] = []
+
+        def merge() -> None:
+            keys, counts = (b"".join(x) for x in zip(*waiting))
+            summary.add(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
+            waiting.clear()
 
         def done() -> pa.RecordBatch:
+            merge()
             found = np.zeros(places, bool)
             found[(summary.frequent(least) >> np.uint64(64 - FILTER_BITS)).astype(np.int64) % places] = True
             return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(found).tobytes()], pa.binary())], names=["part", "bits"])
 
         for batch in batches:
-            for row, more, keys, counts in zip(*batch.columns):
-                if row.as_py() != part:
+            for row, more, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if row != part:
                     if summary:
                         yield done()
-                    part, mass, summary = row.as_py(), 0, None
-                if more.is_valid:
-                    mass += more.as_py()
+                    part, mass, summary = row, 0, None
+                if more is not None:
+                    mass += more
                     continue
+                if len(waiting) * ROW >= MERGED:
+                    merge()
                 summary = summary or Summary(mass // least + 1)
-                summary.add(np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64))
+                waiting.append((keys, counts))
         if summary:
             yield done()
 
@@ -252,8 +266,11 @@ def mine(docs: DataFrame, text: str = "text", lang: str = "lang", top: int = TOP
     mass = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * LONGEST // 2
     bits = min(int(mass // PARTITION_MASS).bit_length(), FILTER_BITS - 3)
     counts = count_runs(texts, frequent_filter(texts, bits)).checkpoint()
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = outside_longer(score_phrases(counts).checkpoint()).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    # The best of each share of a language first, so that no task sorts all phrases of a common one.
+    ranked = outside_longer(score_phrases(counts).checkpoint()).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
     totals = counts.where("size = 0").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
