@@ -158,16 +158,16 @@ def reconcile_costs(txns: DataFrame, dim: DataFrame, store: DataFrame, products:
 
 
 def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame | None,
-                       products: DataFrame | None, pricer=None, dates: DataFrame | None = None) -> DataFrame:
+                       products: DataFrame | None, dates: DataFrame | None = None,
+                       prices: DataFrame | None = None) -> DataFrame:
     """Add ``_errors`` and ``sku_found`` to every normalised transaction line.
 
     Order: ``Invalid JSON``, ``Could not normalize ...``, missing fields (and
-    nothing more), then the cost check when the SKU is found.  Prices come
-    from the day's dimension (``priced_keys``) or, when given, from
-    ``pricer``: a function from distinct (date, sku) keys to
-    ``date, sku, found, price``.  With ``dates`` (the calendar days the
-    lines may fall on, e.g. the feed's distinct dates) prices come from
-    ``priced_days`` and the lines are read once.
+    nothing more), then the cost check when the SKU is found.  ``prices``
+    (``sku, found, price``, by ``date`` or for all days) gives the prices if it
+    is there.  With ``dates`` (the calendar days the lines may fall on, e.g.
+    the feed's distinct dates) they come from ``priced_days`` and the lines are
+    read once; otherwise from ``priced_keys``.
     """
     missing = V._errors(*[F.when(F.col(c).isNull(), F.lit(V.MISSING + c))
                           for c in ["transaction_id", "customer_id", "sku", "quantity", "total_cost"]])
@@ -176,12 +176,11 @@ def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame
     # One pass over the lines: the price of each distinct (date, sku) key of
     # the complete lines is joined back to every line, and the errors are
     # chosen per line.  The priced keys are small (days x catalogue).
-    if pricer is None and dates is not None:
+    if prices is None and dates is not None:
         prices = priced_days(dates, dim, store, products)
-    else:
-        keys = base.where(F.col("_comp")).select("date", "sku").distinct()
-        prices = pricer(keys) if pricer is not None else priced_keys(keys, dim, store, products)
-    priced = base.join(prices, ["date", "sku"], "left").withColumn(
+    elif prices is None:
+        prices = priced_keys(base.where(F.col("_comp")).select("date", "sku").distinct(), dim, store, products)
+    priced = base.join(prices, [c for c in ("date", "sku") if c in prices.columns], "left").withColumn(
         "found", F.when(F.col("_comp"), F.coalesce("found", F.lit(False))))
     checked = cost_check(priced)
     cost_err = F.when(F.col("found") & (F.col("status") != "ok"), F.array(F.col("message"))) \

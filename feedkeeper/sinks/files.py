@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as its object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -44,7 +45,7 @@ def read_partitioned_json(spark: SparkSession, root: str, schema: str) -> DataFr
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
@@ -57,7 +58,7 @@ class Snapshots:
 
     def versions(self, committed: bool = True) -> list[int]:
         """Numbers of the complete versions, or of all that were begun."""
-        fs, p = _fs(self.spark, self.root)
+        fs, p = file_system(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []
@@ -91,7 +92,7 @@ class Snapshots:
     def remove_versions(self, paths: list[str]) -> None:
         """Delete snapshot versions this process wrote earlier in the same run."""
         for path in paths:
-            fs, p = _fs(self.spark, path)
+            fs, p = file_system(self.spark, path)
             if fs.exists(p):
                 fs.delete(p, True)
 
