@@ -94,3 +94,14 @@ def product_errors(line):
         elif n <= 0:
             errs.append(pos)
     return errs
+
+
+def erasure_errors(line):
+    obj = as_object(line)
+    if obj is None:
+        return ["Invalid JSON"]
+    email = obj.get("email")
+    errs = [] if obj.get("customer-id") or email else ["Erasure request must include at least one of customer-id or email"]
+    if email and not (isinstance(email, str) and EMAIL.fullmatch(email)):
+        errs.append("Invalid email format")
+    return errs
