@@ -13,73 +13,111 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.llm.texts import hashed, map_texts, windows, words_of
+from feedkeeper.session import checkpoint_root
 
 #: Words of the shortest tile, and the share of an item's words in tiles that makes a leak.
 SHORTEST, COVERED = 5, 0.5
 #: Benchmark items held by the tasks at once; more are handled in several passes.
 BLOCK = 20_000
 
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
 Tile = tuple[int, int, int]
 
 
-def _common(item: np.ndarray, text: np.ndarray, free_item: np.ndarray, free_text: np.ndarray, size: int) -> list[Tile]:
-    """(length, item place, text place) of unmarked common runs of at least ``size`` words."""
-    ours, theirs = windows(item, size), windows(text, size)
-    where: dict[int, list[int]] = {}
-    for j in np.flatnonzero(np.isin(theirs, ours)).tolist():
-        where.setdefault(int(theirs[j]), []).append(j)
-    found = []
-    for i, key in enumerate(ours.tolist()):
-        for j in where.get(key, ()):
-            if i and j and item[i - 1] == text[j - 1] and free_item[i - 1] and free_text[j - 1]:
-                continue
-            n = 0
-            while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and free_item[i + n] and free_text[j + n]:
-                n += 1
-            if n >= size:
-                found.append((n, i, j))
-    return found
+class Hashes:
+    """Running hashes of a text's words, from which the hash of any run of them follows."""
+
+    def __init__(self, words: np.ndarray):
+        self.steps = np.cumprod(np.append(np.uint64(1), np.full(len(words), STEP)), dtype=np.uint64)
+        # Sums of the first words, each times the step to the power of its place.
+        self.heads = np.cumsum(np.append(np.uint64(0), words * self.steps[:len(words)]), dtype=np.uint64)
+        self.taken = np.zeros(len(words) + 1, np.int64)
+
+    def free(self, size: int) -> np.ndarray:
+        """First places of the runs of ``size`` words of which none is marked."""
+        return np.flatnonzero(self.taken[size:] == self.taken[:len(self.taken) - size])
+
+    def runs(self, size: int, starts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Hashes of the runs at these places, moved to the last place that ``steps`` has."""
+        return (self.heads[starts + size] - self.heads[starts]) * steps[len(steps) - 1 - starts]
+
+    def mark(self, start: int, size: int) -> None:
+        marked = np.diff(self.taken)
+        marked[start:start + size] = 1
+        np.cumsum(marked, out=self.taken[1:])
+
+
+def _common(item: Hashes, text: Hashes, size: int) -> tuple[int, int] | None:
+    """The first places of a run of ``size`` unmarked words that both have, if there is one."""
+    ours, theirs = item.free(size), text.free(size)
+    if not len(ours) or not len(theirs):
+        return None
+    steps = max(item.steps, text.steps, key=len)
+    keys, others = item.runs(size, ours, steps), text.runs(size, theirs, steps)
+    both = np.flatnonzero(np.isin(keys, others))
+    return (int(ours[both[0]]), int(theirs[np.flatnonzero(others == keys[both[0]])[0]])) if len(both) else None
 
 
 def tile(item: np.ndarray, text: np.ndarray, shortest: int = SHORTEST) -> list[Tile]:
-    """Cover the item with the longest runs that also stand in the text; each word is used once on either side."""
-    free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
+    """Cover the item with the longest runs that also stand in the text; each word is used once on either side.
+
+    A run's length is found by halving, as every part of a common run is common, too. So
+    texts that repeat a few words over and over take no longer than others.
+    """
+    ours, theirs = Hashes(item), Hashes(text)
     tiles: list[Tile] = []
-    size = max(shortest, min(len(item), len(text)) // 2)
+    longest = min(len(item), len(text))
     while True:
-        found = _common(item, text, free_item, free_text, size)
-        while found:
-            longest = max(found, key=lambda t: (t[0], -t[1], -t[2]))
-            n, i, j = longest
-            tiles.append(longest)
-            free_item[i:i + n] = free_text[j:j + n] = False
-            found = _common(item, text, free_item, free_text, size)
-        if size <= shortest:
+        low, high, place = shortest - 1, longest, None
+        while low < high:
+            middle = (low + high + 1) // 2
+            found = _common(ours, theirs, middle)
+            low, high, place = (middle, high, found) if found else (low, middle - 1, place)
+        if place is None:
             return tiles
-        size = max(shortest, size // 2)
+        longest = low
+        tiles.append((low, *place))
+        ours.mark(place[0], low)
+        theirs.mark(place[1], low)
+
+
+def plain(text: bytes) -> bytes:
+    """The text in lower case, in every script; items and documents are both read so."""
+    return text.lower() if text.isascii() else text.decode().lower().encode()
 
 
 class Benchmark:
-    """Items with an index of their runs of words; items of fewer than ``SHORTEST`` words match nothing."""
+    """Items with an index of their runs of words. Items of fewer than ``SHORTEST`` words are looked up as one run."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.ids = [i for i, _ in items]
-        self.words = [hashed((t or "").lower().encode().split()) for _, t in items]
+        self.words = [hashed(plain((t or "").encode()).split()) for _, t in items]
         seeds = [windows(w, SHORTEST) for w in self.words]
         keys = np.concatenate([*seeds, np.zeros(0, np.uint64)])
         owner = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
         place = np.concatenate([*(np.arange(len(s)) for s in seeds), np.zeros(0, np.int64)]).astype(np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.owner, self.place = keys[order], owner[order], place[order]
+        self.short = [{int(windows(w, size)[0]): i for i, w in enumerate(self.words) if len(w) == size} for size in range(1, SHORTEST)]
+        self.equal: dict[bytes, list[int]] = {}
+        for i, w in enumerate(self.words):
+            if 0 < len(w) < SHORTEST:
+                self.equal.setdefault(w.tobytes(), []).append(i)
         self.seen = np.zeros(1 << 22, bool)
         self.seen[(self.keys >> np.uint64(42)).astype(np.int64)] = True
 
     def leaks(self, words: np.ndarray, runs: np.ndarray) -> list[dict]:
         """The items that a text covers. Only items whose shared runs reach the limit are tiled, since tiles lie within them."""
+        found = []
+        for size, items in enumerate(self.short, 1):
+            if items:
+                wanted = np.fromiter(items, np.uint64, len(items))
+                for key in wanted[np.isin(wanted, windows(words, size))].tolist():
+                    found += [{"item_id": self.ids[i], "covered": 1.0, "tiles": 1} for i in self.equal[self.words[items[key]].tobytes()]]
         hits = np.unique(runs[self.seen[(runs >> np.uint64(42)).astype(np.int64)]])
         low, high = np.searchsorted(self.keys, hits, "left"), np.searchsorted(self.keys, hits, "right")
         at = np.concatenate([*(np.arange(a, b) for a, b in zip(low, high) if b > a), np.zeros(0, np.int64)]).astype(np.int64)
-        found = []
         for owner in np.unique(self.owner[at]).tolist():
             item = self.words[owner]
             shared = np.zeros(len(item), bool)
@@ -111,18 +149,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list, text: str = "t
             index = Benchmark(shared.value)
 
             def run(texts):
-                words, bounds = words_of([t and t.lower() for t in texts])
+                words, bounds = words_of([t and plain(t) for t in texts])
                 hashes = hashed(words)
                 runs = windows(hashes, SHORTEST)
                 result = []
                 for a, b in zip(bounds[:-1], bounds[1:]):
-                    result.append(index.leaks(hashes[a:b], runs[a:b - SHORTEST + 1]) if b - a >= SHORTEST else [])
+                    result.append(index.leaks(hashes[a:b], runs[a:max(a, b - SHORTEST + 1)]))
                 return [result]
 
             return run
 
         found = map_texts(found, make, "more array<struct<item_id:long,covered:double,tiles:int>>", [*kept, "_text", "leaks"], "_text")
         found = found.select(*kept, "_text", F.concat("leaks", "more").alias("leaks"))
+        if blocks > 1:
+            # Tasks then hold the index of one block at a time.
+            checkpoint_root(docs.sparkSession)
+            found = found.checkpoint()
     return found.drop("_text")
 
 

@@ -155,8 +155,8 @@ def train(docs: DataFrame, sample: int = SAMPLE, lang: str = "lang", text: str =
     rows = sampled(known, lang, key, sample).select(lang, text).toArrow().to_pylist()
     own: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r[lang], r[text])):
-        own.setdefault(row[lang], []).append(row[text].encode())
-    own = {k: v for k, v in own.items() if any(c.isalpha() for t in v for c in t.decode())}
+        if any(map(str.isalpha, row[text])):
+            own.setdefault(row[lang], []).append(row[text].encode())
     if not own:
         return None
     models = fit({k: [t for i, t in enumerate(v) if i % 5 or len(v) < 5] for k, v in own.items()})

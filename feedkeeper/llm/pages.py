@@ -32,6 +32,9 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrum
          "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted",
          "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 
+#: Tags and marks of parts that are never the article, however long.
+NEVER = {"nav", "footer", "aside", "menu", "comment", "comments", "disqus", "replies", "sidebar", "ad", "ads", "advert", "adverts", "advertisement",
+         "breadcrumb", "breadcrumbs", "related", "recommended", "sponsored", "newsletter", "cookie", "cookies", "navbar", "navigation"}
 #: Words that make the next one say how a page is laid out, as in "has-sidebar".
 LAYOUT = {"has", "no", "with", "without"}
 #: Tags that end an open paragraph.
@@ -42,19 +45,20 @@ ENDS = {"li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "d
         "td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")), "body": (("head",), ()), "a": (("a",), ())}
 
 
-def _marked(attributes: str) -> bool:
+def _marks(attributes: str) -> set[str]:
+    """The marks in an element's class, id and role."""
+    found = set()
     for value in IDENTITY.findall(attributes):
         words = re.split(r"[^a-z]+", value.lower())
-        if any(word in MARKS and before not in LAYOUT for before, word in zip(["", *words], words)):
-            return True
-    return False
+        found |= {word for before, word in zip(["", *words], words) if word in MARKS and before not in LAYOUT}
+    return found
 
 
 class Part:
     """An element that its tag or class says is not the article."""
 
-    def __init__(self, outer: Part | None, least: int):
-        self.outer, self.least = outer, least
+    def __init__(self, outer: Part | None, least: int, never: bool):
+        self.outer, self.least, self.never = outer, least, never
         self.own = self.length = 0
         self.main = self.kept = False
 
@@ -62,6 +66,7 @@ class Part:
 def keep_large(parts: list[Part], plain: int) -> None:
     """Keep each part that holds the main element or more text than stands outside of all parts (``plain``).
 
+    Parts such as comments and sidebars are not kept for their length.
     The text of a part that is kept counts as outside for the parts within it.
     """
     for part in reversed(parts):
@@ -74,7 +79,7 @@ def keep_large(parts: list[Part], plain: int) -> None:
         inner[part.outer].append(part)
     level = inner[None]
     while level:
-        kept = [part for part in level if part.main or part.length > plain and part.length >= part.least]
+        kept = [part for part in level if part.main or not part.never and part.length > plain and part.length >= part.least]
         for part in kept:
             part.kept = True
             plain += part.own
@@ -101,6 +106,8 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal free
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
+            # A title may be a link; it then belongs to the text that follows, but starts no article.
+            free = free or int(bool(places["h1"] or places["h2"]))
             found.append((text, free, inside(), part))
             if part:
                 part.own += free
@@ -119,7 +126,9 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
                 blocks.pop()
             link &= name != "a"
 
-    for tag in TOKEN.finditer(page):
+    # No tag ends after the last bracket, so openings there need no search; a comment may run to the end.
+    last = page.rfind(">") + 1
+    for tag in TOKEN.finditer(page, 0, len(page) if page.find("<!--", last) >= 0 else last):
         if tag.start() < at:
             continue
         text = page[at:tag.start()]
@@ -145,16 +154,15 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         if name in VOID or name == "svg" and tag[3].endswith("/"):
             continue
         if name in RAW:
-            found.append(("", 0, False, part))
             ending = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = ending.end() if ending else len(page)
             continue
         outer = part
-        marked = bool(tag[3]) and name not in ("html", "body", "article", "main") and _marked(tag[3])
+        marked = _marks(tag[3]) if tag[3] and name not in ("html", "body", "article", "main") else set()
         if marked or name in SKIPPED and not (name == "header" and inside()):
             before = len(found)
             end()
-            part = Part(outer, 1 if name == "form" and not marked else SURGE)
+            part = Part(outer, 1 if name == "form" and not marked else SURGE, bool(({name} | marked) & NEVER))
             parts.append(part)
             if len(found) == before:
                 found.append((None, 0, False, part))

@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,7 @@ ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{16,}")
+DIGIT, LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z_]")
 WORD = re.compile(rb"[A-Za-z0-9+/_=-]{8,}")
 #: Words and short numbers joined by signs, such as a dated path: no key, though long and with digits.
 HARMLESS = re.compile(rb"[+/_=-]*(?:(?:[0-9]{1,8}|[A-Z]?[a-z]{1,14}|[A-Z]{2,14})(?:[+/_=-]+|\Z))+")
@@ -54,23 +57,29 @@ def pattern_spans(text: bytes) -> list[Span]:
     return sorted(spans)
 
 
+def untouched(places: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places that overlap none of the spans (in order of their starts)."""
+    starts, ends = [s for s, _ in spans], list(accumulate((e for _, e in spans), max))
+
+    def touched(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and ends[before - 1] > start
+
+    return [place for place in places if not touched(*place)]
+
+
 def candidates(text: bytes, spans: list[Span]) -> list[tuple[int, int]]:
     """Long tokens with a letter and a digit that no span touches."""
-    found = []
-    for m in CANDIDATE.finditer(text):
-        token = m[0]
-        if any(48 <= c < 58 for c in token) and any(c >= 65 for c in token) and not any(s < m.end() and m.start() < e for s, _, e in spans):
-            found.append(m.span())
-    return found
+    tokens = [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0]) and LETTER.search(m[0])]
+    return untouched(tokens, [(s, e) for s, _, e in spans])
 
 
 def ordinary(text: bytes, spans: list[Span]) -> list[tuple[int, int]]:
     """What a secret is not: every fiftieth word of eight letters or more, and long tokens made of words and short numbers."""
     unknown = candidates(text, spans)
     harmless = [(a, b) for a, b in unknown if HARMLESS.fullmatch(text, a, b)]
-    taken = [(s, e) for s, _, e in spans] + unknown
     words = [m.span() for m in WORD.finditer(text)][::50]
-    return harmless + [(a, b) for a, b in words if not any(s < b and a < e for s, e in taken)]
+    return harmless + untouched(words, sorted([(s, e) for s, _, e in spans] + unknown))
 
 
 def _classes() -> np.ndarray:
