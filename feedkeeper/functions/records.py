@@ -87,11 +87,6 @@ def with_fields(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return materialize(df, {f"_t_{k}": vtype(F.col(f"_v_{k}")) for k in fields})
 
 
-def top_fields(df: DataFrame, keys: list[str], rec: str = "rec", prefix: str = "") -> DataFrame:
-    """``with_fields`` for top-level keys of the record map."""
-    return with_fields(df, {prefix + k: field(F.col(rec), k) for k in keys})
-
-
 def fv(name: str) -> Column:
     return F.col(f"_v_{name}")
 
@@ -100,10 +95,6 @@ def ft(name: str) -> Column:
     return F.col(f"_t_{name}")
 
 
-def drop_fields(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_v_") or c.startswith("_t_") or c.startswith("_x_")])
-
-
 def is_string(value: Column, t: Column | None = None) -> Column:
     t = vtype(value) if t is None else t
     return F.coalesce(t == F.lit("STRING"), F.lit(False))

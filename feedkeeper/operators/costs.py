@@ -85,7 +85,7 @@ def snapshot_as_of(keys: DataFrame, store: DataFrame, products: DataFrame) -> Da
 
 
 def priced_days(dates: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
-    """``date, sku, found, price`` for every SKU with a price on each of ``dates``.
+    """``date, sku, found, price, category`` for every SKU with a price on each of ``dates``.
 
     A day with dimension rows prices by them; a day without any uses the
     snapshot as it stood at the start of that day.  The snapshot is a set of
@@ -96,21 +96,19 @@ def priced_days(dates: DataFrame, dim: DataFrame, store: DataFrame, products: Da
     (date, sku) without first collecting the lines' keys, so the lines are
     read once.
     """
-    dim_rows = dim.select("date", "sku", F.lit(True).alias("found"), "price")
+    values = ["price", "category"]
+    dim_rows = dim.select("date", "sku", F.lit(True).alias("found"), *values)
     no_dim = dates.select("date").distinct().join(dim.select("date").distinct(), "date", "left_anti")
-    valid = D.valid_product_rows(products).select(
-        "sku", "date", F.col("_order"), F.col("price").cast("string").alias("price"))
-    day_last = valid.groupBy("sku", "date").agg(F.max_by("price", "_order").alias("price"))
-    changes = store.select("sku", F.lit(None).cast("date").alias("_from"),
-                           F.col("price").cast("string").alias("price")).unionByName(
-        day_last.select("sku", F.date_add("date", 1).alias("_from"), "price"))
+    valid = D.valid_product_rows(products).select("sku", "date", F.col("_order"), F.col("price").cast("string").alias("price"), "category")
+    day_last = valid.groupBy("sku", "date").agg(F.max_by(F.struct(*values), "_order").alias("_v"))
+    changes = store.select("sku", F.lit(None).cast("date").alias("_from"), F.col("price").cast("string").alias("price"), "category").unionByName(
+        day_last.select("sku", F.date_add("date", 1).alias("_from"), "_v.*"))
     intervals = changes.withColumn(
         "_to", F.lead("_from").over(Window.partitionBy("sku").orderBy(F.col("_from").asc_nulls_first())))
     d = F.broadcast(no_dim).alias("d")
     inside = ((F.col("_from").isNull() | (F.col("_from") <= F.col("d.date")))
               & (F.col("_to").isNull() | (F.col("d.date") < F.col("_to"))))
-    snap = intervals.join(d, inside).select(F.col("d.date").alias("date"), "sku", F.lit(True).alias("found"),
-                                            "price")
+    snap = intervals.join(d, inside).select(F.col("d.date").alias("date"), "sku", F.lit(True).alias("found"), *values)
     return dim_rows.unionByName(snap)
 
 

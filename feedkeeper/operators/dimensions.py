@@ -36,8 +36,8 @@ def daily_product_dim(products: DataFrame) -> DataFrame:
     sku_v = R.field(rec, "sku")
     rows = (products.where(F.col("is_object") & R.truthy(sku_v))
             .select("date", R.text(sku_v).alias("sku"), R.text(R.field(rec, "price")).alias("price"),
-                    "source_path", "line_no", layout.arrival_struct().alias("_order")))
-    return _latest(rows, ["date", "sku"], F.col("_order"), ["price", "source_path", "line_no"])
+                    R.text(R.field(rec, "category")).alias("category"), "source_path", "line_no", layout.arrival_struct().alias("_order")))
+    return _latest(rows, ["date", "sku"], F.col("_order"), ["price", "category", "source_path", "line_no"])
 
 
 def valid_product_rows(products: DataFrame, order: Column | None = None) -> DataFrame:

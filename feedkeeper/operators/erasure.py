@@ -25,7 +25,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedkeeper.functions import layout
 from feedkeeper.functions import records as R
 from feedkeeper.functions.pseudonym import MASKED_NAME, pseudonymous_email
 from feedkeeper.operators import dimensions as D
@@ -137,6 +136,15 @@ def outcomes(reqs: DataFrame, pairs: DataFrame) -> DataFrame:
             .drop("_n"))
 
 
+def audit_entries(versions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per request and customer that it masked, without names or emails: on which run date, by which key, and
+    whether the customer was masked just before."""
+    stored = versions.where("_anonymized").select("id", "version", F.lit(True).alias("_stored"))
+    return pairs.where("counts").join(stored, ["id", "version"], "left").select(
+        "source_path", "line_no", "id", F.col("effective_date").alias("run_date"), "by_id",
+        (F.coalesce("_stored", F.lit(False)) | F.coalesce(F.col("_order") > F.col("_first"), F.lit(False))).alias("already_masked"))
+
+
 def mask(df: DataFrame, masked: Column, clock: Column | None = None) -> DataFrame:
     """Replace names and email of rows where ``masked`` holds; keep id and other fields."""
     clock = clock if clock is not None else F.current_timestamp()
@@ -183,10 +191,6 @@ def anonymize_targets(store: DataFrame, targets: DataFrame, clock: Column | None
     return mask(s.join(ids, "id", "left"), F.coalesce(F.col("_hit"), F.lit(False)), clock).drop("_hit")
 
 
-def arrival(date_col: str = "date") -> Column:
-    return layout.arrival_struct(date_col)
-
-
 # Reference SQL (DuckDB dialect) over ``erasure_feed``: every request line of
 # an hour folder 0-23 is due the day after its own date.
 DUE_ERASURE_REQUESTS_SQL = """

@@ -14,12 +14,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedkeeper.functions import records as R
 from feedkeeper.functions.layout import date_value
+from feedkeeper.functions.pseudonym import MASKED_NAME, pseudonymous_email
 from feedkeeper.operators import costs as C
 from feedkeeper.operators import dimensions as D
 from feedkeeper.operators import erasure as E
@@ -27,7 +30,7 @@ from feedkeeper.operators import normalize as N
 from feedkeeper.operators import stats as S
 from feedkeeper.operators import validation as V
 from feedkeeper.session import checkpoint_root
-from feedkeeper.sinks.files import Snapshots, write_partitioned_json
+from feedkeeper.sinks.files import Snapshots, exists, left_over, write_partitioned_json
 from feedkeeper.sources import feeds
 
 QUARANTINE_SCHEMA = "_source_path string, _line_no bigint, _errors array<string>, _raw string"
@@ -59,11 +62,11 @@ class Outputs:
     def daily_rollup(self) -> str:
         return f"{self.root}/stats/daily"
 
-    @property
+    @cached_property
     def customers(self) -> Snapshots:
         return Snapshots(self.spark, f"{self.root}/stores/customers")
 
-    @property
+    @cached_property
     def products(self) -> Snapshots:
         return Snapshots(self.spark, f"{self.root}/stores/products")
 
@@ -87,30 +90,31 @@ def quarantine_value() -> Column:
     return F.when(F.col("rec").isNull(), raw).otherwise(_json_value(F.col("rec"), meta))
 
 
-def write_lines(df: DataFrame, value: Column, root: str, stats: DataFrame, counted: str) -> None:
-    """Write one JSON text per row under ``date=/hour=`` (gzip), replacing every processed partition.
+def write_lines(df: DataFrame, value: Column, root: str, replaced: DataFrame, hour_name: Column | None = None, compression: str = "gzip") -> None:
+    """Write one JSON text per row under ``date=/hour=``, replacing the partitions that ``replaced`` names.
 
-    ``stats`` counts the rows of each processed partition in its column
-    ``counted``.  A partition without rows gets a blank line, which readers skip,
-    in place of what an earlier run left there.  Rows are clustered by partition,
-    and adaptive execution splits large ones, so the number of files follows the
-    amount of data.
+    Rows are clustered by partition, and adaptive execution splits large ones, so
+    the number of files follows the amount of data.
     """
-    hour = _hour_folder().alias("hour")
-    emptied = stats.where(F.col(counted) == 0).select("date", hour, F.lit(None).cast("string").alias("value"))
+    hour = (_hour_folder() if hour_name is None else hour_name).alias("hour")
+    emptied = left_over(df, root, replaced).select("date", hour, F.lit(None).cast("string").alias("value"))
     out = df.select("date", hour, value.alias("value")).union(emptied)
     (out.hint("rebalance", F.col("date"), F.col("hour")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "gzip").partitionBy("date", "hour").text(root))
+     .option("compression", compression).partitionBy("date", "hour").text(root))
 
 
-def write_stats(out: Outputs, dataset: str, stats: DataFrame, seconds: float | None) -> None:
-    """Write statistics by date and hour, so that a run of one hour leaves the day's other hours alone."""
-    write_partitioned_json(stats.withColumn("processing_time", F.lit(seconds).cast("double")), out.stats(dataset),
-                           ["date", "hour"], compression=None)
+def write_stats(out: Outputs, dataset: str, stats: DataFrame, seconds: float | None, hour: int | None = None) -> None:
+    """Write statistics by date and hour.
+
+    A run of whole days replaces all hours of its dates, also those that are gone; a run of one hour leaves the others alone.
+    """
+    timed = stats.withColumn("processing_time", F.lit(seconds).cast("double"))
+    value = F.to_json(F.struct(*[c for c in timed.columns if c not in ("date", "hour")]), {"ignoreNullFields": "false"})
+    write_lines(timed, value, out.stats(dataset), stats.select("date", *([] if hour is None else ["hour"])).distinct(), F.col("hour"), "none")
 
 
 def write_feed_outputs(out: Outputs, dataset: str, validated: DataFrame, clean_value: Column,
-                       quarantined: Column | None = None) -> DataFrame:
+                       quarantined: Column | None = None, hour: int | None = None) -> DataFrame:
     """Write clean and quarantine partitions and the per-partition statistics.
 
     Returns the statistics (dataset, date, hour, processed, valid, invalid).
@@ -118,10 +122,10 @@ def write_feed_outputs(out: Outputs, dataset: str, validated: DataFrame, clean_v
     t0 = time.time()
     v = validated.persist(StorageLevel.MEMORY_AND_DISK)
     stats = S.partition_stats([v]).persist()
-    write_lines(v.where(F.size("_errors") == 0), clean_value, out.clean(dataset), stats, "valid")
-    write_lines(v.where(F.size("_errors") > 0), quarantine_value() if quarantined is None else quarantined,
-                out.quarantine(dataset), stats, "invalid")
-    write_stats(out, dataset, stats, time.time() - t0)
+    processed = stats.select("date", "hour")
+    write_lines(v.where(F.size("_errors") == 0), clean_value, out.clean(dataset), processed)
+    write_lines(v.where(F.size("_errors") > 0), quarantine_value() if quarantined is None else quarantined, out.quarantine(dataset), processed)
+    write_stats(out, dataset, stats, time.time() - t0, hour)
     v.unpersist()
     return stats
 
@@ -143,7 +147,7 @@ def process_customers(spark: SparkSession, feed: DataFrame, store: DataFrame, ou
     """Validate, split, write and upsert customers; returns per-partition counts."""
     df = _prepared(feed, start, end, hour)
     validated = V.validate_customers(df)
-    stats = write_feed_outputs(out, "customers", validated, F.to_json(F.col("rec")))
+    stats = write_feed_outputs(out, "customers", validated, F.to_json(F.col("rec")), hour=hour)
     out.customers.write(D.upsert_customers(store, df, clock), "id")
     return stats.select("date", "hour", "processed", "valid", "invalid")
 
@@ -154,7 +158,7 @@ def process_products(spark: SparkSession, feed: DataFrame, store: DataFrame, out
     """Validate, split, write products and publish the upserted product snapshot."""
     df = _prepared(feed, start, end, hour)
     validated = V.validate_products(df)
-    stats = write_feed_outputs(out, "products", validated, F.to_json(F.col("rec")))
+    stats = write_feed_outputs(out, "products", validated, F.to_json(F.col("rec")), hour=hour)
     out.products.write(D.product_snapshot(store, df, clock), "sku")
     return stats.select("date", "hour", "processed", "valid", "invalid")
 
@@ -174,12 +178,11 @@ def transaction_quarantine_value() -> Column:
 def write_warnings(out: Outputs, validated: DataFrame, customer_store: DataFrame, customers: DataFrame) -> None:
     """Write the transaction lines whose product or customer is unknown."""
     lines = C.complete(validated)
-    place = ["date", "hour", "source_path", "line_no", "transaction_id"]
-    write_partitioned_json(lines.where(~F.col("sku_found")).select(*place, "sku"), out.warnings("unknown_skus"), ["date", "hour"],
-                           compression=None)
-    unknown = C.unknown_customers(lines, customer_store, customers)
-    write_partitioned_json(unknown.select(*place, "customer_id"), out.warnings("unknown_customers"), ["date", "hour"],
-                           compression=None)
+    processed = validated.select("date", "hour").distinct()
+    place = ["source_path", "line_no", "transaction_id"]
+    for name, rows, key in (("unknown_skus", lines.where(~F.col("sku_found")), "sku"),
+                            ("unknown_customers", C.unknown_customers(lines, customer_store, customers), "customer_id")):
+        write_lines(rows, F.to_json(F.struct(*place, key)), out.warnings(name), processed, F.col("hour"), "none")
 
 
 def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFrame, product_store: DataFrame,
@@ -196,7 +199,7 @@ def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFra
     dates = feeds.select_dates(feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
     validated = C.transaction_errors(txns, dim, product_store, prods, dates=dates).persist(StorageLevel.MEMORY_AND_DISK)
     write_warnings(out, validated, customer_store, feeds.prepare(feeds.select_dates(customers, None, end)))
-    stats = write_feed_outputs(out, "transactions", validated, transaction_clean_value(), transaction_quarantine_value())
+    stats = write_feed_outputs(out, "transactions", validated, transaction_clean_value(), transaction_quarantine_value(), hour)
     return stats.select("date", "hour", "processed", "valid", "invalid")
 
 
@@ -211,11 +214,34 @@ def apply_erasure(spark: SparkSession, feed: DataFrame, store: DataFrame, out: O
     pairs = E.counted_pairs(versions, reqs).persist()
     masked = E.final_store(versions, pairs, clock=clock)
     out.customers.write(masked, "id")
+    out.customers.drop_superseded()
     stats = erasure_stats_of(E.outcomes(reqs, pairs)).persist()
     write_stats(out, "erasure-requests", stats, time.time() - t0)
     return stats
 
 
+def mask_outputs(spark: SparkSession, out: Outputs, masked: DataFrame) -> None:
+    """Mask the customers with the ids of ``masked`` in the clean and quarantined customer records.
+
+    Only date and hour partitions that hold such a record are written anew. Their rows
+    are checkpointed first, as a table cannot be read while it is overwritten.
+    """
+    ids = masked.select("id").distinct().withColumn("_hit", F.lit(True))
+    rec = F.col("rec")
+    hidden = {"first_name": F.lit(MASKED_NAME), "last_name": F.lit(MASKED_NAME), "email": pseudonymous_email(F.col("id"))}
+    for root in (out.clean("customers"), out.quarantine("customers")):
+        if not exists(spark, root):
+            continue
+        lines = spark.read.schema("value string, date date, hour int").text(root).where("value != ''")
+        rows = R.materialize(lines, {"rec": R.parse_record(F.col("value"))}).withColumn("id", R.text(R.field(rec, "id"))).join(ids, "id", "left")
+        affected = rows.where("_hit").select("date", "hour").distinct()
+        changed = rows.join(affected, ["date", "hour"], "left_semi").select(
+            "date", "hour", F.when(F.col("_hit"), _json_value(rec, hidden)).otherwise(F.col("value")).alias("value"))
+        checkpoint_root(spark)
+        changed = changed.checkpoint()
+        write_lines(changed, F.col("value"), root, changed.select("date", "hour").distinct())
+
+
 def erasure_stats_of(outcomes: DataFrame) -> DataFrame:
     return (outcomes.groupBy("date", "hour")
             .agg(F.count(F.lit(1)).alias("processed"),
@@ -266,6 +292,12 @@ class History:
         return E.final_store(self.versions, self.pairs, F.lit(as_of).cast("date") if as_of else None, self.clock)
 
 
+def write_audit_log(history: History, path: str) -> None:
+    """Write which request masked which customer, by run date, replacing the entries of the dates that have any."""
+    (E.audit_entries(history.versions, history.pairs).hint("rebalance", F.col("run_date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
+
+
 def history_for(inputs, start: str, end: str, hour: int | None = None, clock: Column | None = None) -> History:
     """Customer history of daily runs from ``start`` to ``end`` (requests of
     ``start - 1`` to ``end - 1``, all hours, applied the next day)."""
@@ -301,11 +333,11 @@ def run_days(spark: SparkSession, inputs, out: Outputs | None, start: str, end:
         stats = S.partition_stats([cust, prod, tx])
         er = hist.erasure_stats()
         return S.daily_rollup(stats, er)
-    s_c = write_feed_outputs(out, "customers", cust, F.to_json(F.col("rec")))
-    s_p = write_feed_outputs(out, "products", prod, F.to_json(F.col("rec")))
+    s_c = write_feed_outputs(out, "customers", cust, F.to_json(F.col("rec")), hour=hour)
+    s_p = write_feed_outputs(out, "products", prod, F.to_json(F.col("rec")), hour=hour)
     tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
     write_warnings(out, tx, inputs.customer_store, feeds.prepare(feeds.select_dates(inputs.customer_feed, None, end)))
-    s_t = write_feed_outputs(out, "transactions", tx, transaction_clean_value(), transaction_quarantine_value())
+    s_t = write_feed_outputs(out, "transactions", tx, transaction_clean_value(), transaction_quarantine_value(), hour)
     er = hist.erasure_stats().persist()
     write_stats(out, "erasure-requests", er, None)
     out.customers.write(hist.final_store(), "id")
@@ -327,9 +359,9 @@ def run_hour(spark: SparkSession, inputs, out: Outputs, start: str, run_date: st
     """
     prev = _day_before(run_date)
     hist = hour_history(inputs, start, run_date, hour, clock)
-    write_feed_outputs(out, "customers", V.validate_customers(_prepared(inputs.customer_feed, run_date, run_date, hour)), F.to_json(F.col("rec")))
+    write_feed_outputs(out, "customers", V.validate_customers(_prepared(inputs.customer_feed, run_date, run_date, hour)), F.to_json(F.col("rec")), hour=hour)
     out.customers.write(hist.final_store(), "id")
-    write_feed_outputs(out, "products", V.validate_products(_prepared(inputs.product_feed, run_date, run_date, hour)), F.to_json(F.col("rec")))
+    write_feed_outputs(out, "products", V.validate_products(_prepared(inputs.product_feed, run_date, run_date, hour)), F.to_json(F.col("rec")), hour=hour)
     products = _prepared(inputs.product_feed, None, prev, None).unionByName(_prepared(inputs.product_feed, run_date, run_date, hour))
     out.products.write(D.product_snapshot(inputs.product_store, products, clock), "sku")
     process_transactions(spark, inputs.txn_feed, inputs.product_feed, inputs.product_store, inputs.customer_store, inputs.customer_feed, out,

@@ -20,6 +20,7 @@ from feedkeeper.operators import erasure as E
 from feedkeeper.operators import messages as MSG
 from feedkeeper.operators import metrics as M
 from feedkeeper.operators import normalize as N
+from feedkeeper.operators import reports as RP
 from feedkeeper.operators import stats as S
 from feedkeeper.operators import validation as V
 from feedkeeper.sources import feeds
@@ -195,7 +196,7 @@ def line_item_loss(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- keyed tables
 
 def daily_product_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return product_dimension(Tables(spark, folder))
+    return product_dimension(Tables(spark, folder)).drop("category")
 
 
 def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,15 +204,19 @@ def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customers with all records of the feed, written as a new snapshot version."""
     t = Tables(spark, folder)
-    df = D.upsert_customers(t.customer_store, t.prepared("customer_feed"))
-    return df.select("id", "first_name", "last_name", "email", "_errors", "_anonymized")
+    store = J.Outputs(spark, new_work_dir(spark, "upsert")).customers
+    store.write(D.upsert_customers(t.customer_store, t.prepared("customer_feed")), "id")
+    return store.read().select("id", "first_name", "last_name", "email", "_errors", "_anonymized")
 
 
 def product_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored products with all valid records of the feed, written as a new snapshot version."""
     t = Tables(spark, folder)
-    df = D.product_snapshot(t.product_store, t.prepared("product_feed"))
-    return df.select("sku", "name", "description", "price", "popularity", "category")
+    store = J.Outputs(spark, new_work_dir(spark, "snapshot")).products
+    store.write(D.product_snapshot(t.product_store, t.prepared("product_feed")), "sku")
+    return store.read().select("sku", "name", "description", "price", "popularity", "category")
 
 
 def customer_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,10 +393,13 @@ def resent_after_erasure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_customer_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean customer output with the final store's masking applied."""
+    """The clean customer output with the final store's masking applied, as it is in the written partitions, too."""
     t = Tables(spark, folder)
-    _, masked = _masked_final(t)
-    clean = V.validate_customers(t.prepared("customer_feed")).where(F.size("_errors") == 0)
+    masked = _masked_final(t)[1].checkpoint()
+    out = J.Outputs(spark, new_work_dir(spark, "masked-outputs"))
+    J.write_feed_outputs(out, "customers", validated_customers(t), F.to_json(F.col("rec")))
+    J.mask_outputs(spark, out, masked)
+    clean = validated_customers(t).where(F.size("_errors") == 0)
     rec = F.col("rec")
     rows = clean.select("source_path", "line_no", R.text(R.field(rec, "id")).alias("id"),
                         R.text(R.field(rec, "first_name")).alias("first_name"),
@@ -422,8 +430,24 @@ def erased_pii_residue(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("source_path", "line_no", "id", fields.alias("fields")).where(F.size("fields") > 0)
 
 
-def customer_history_stats(t: Tables, start: str, end: str) -> DataFrame:
-    return J.history_for(t, start, end).erasure_stats()
+def erasure_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Which request masked which customer in the daily runs over the folder's dates, as written to the log.
+
+    The log has a part for each run date, which a rerun of the date replaces."""
+    t = Tables(spark, folder)
+    hist = J.history_for(t, *_span(t))
+    log = new_work_dir(spark, "audit")
+    J.write_audit_log(hist, log)
+    return spark.read.parquet(log).select("source_path", "line_no", "id", "run_date", "by_id", "already_masked")
+
+
+def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return RP.quarantine_backlog({"customers": validated_customers(t), "products": validated_products(t), "transactions": validated_transactions(t)})
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.daily_sales(validated_transactions(Tables(spark, folder)))
 
 
 def stats_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -569,5 +593,9 @@ def publish_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return MSG.publish_messages(_all_parsed_feeds(Tables(spark, folder)))
 
 
+def publish_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return MSG.publish_counts(_all_parsed_feeds(Tables(spark, folder)))
+
+
 def lineage_columns(spark: SparkSession, folder: str) -> DataFrame:
     return MSG.lineage_columns(Tables(spark, folder).feed_messages)

@@ -39,9 +39,19 @@ def write_partitioned_json(df: DataFrame, root: str, partition_cols: list[str],
     writer.json(root)
 
 
-def read_partitioned_json(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Read back a partitioned NDJSON table with an explicit schema."""
-    return spark.read.schema(schema).json(root)
+def left_over(rows: DataFrame, root: str, replaced: DataFrame) -> DataFrame:
+    """``date`` and ``hour`` of folders below ``root`` that a write of ``rows`` should replace but has no rows for.
+
+    ``replaced`` names what is replaced, by date and hour or by date alone. Spark overwrites only
+    partitions that get rows; a blank line, which readers skip, empties the others.
+    """
+    spark = rows.sparkSession
+    fs, pattern = file_system(spark, f"{root}/date=*/hour=*")
+    found = [(s.getPath().getParent().getName()[5:], s.getPath().getName()[5:]) for s in fs.globStatus(pattern) or []]
+    old = spark.createDataFrame(found, "date string, hour string").select(F.col("date").cast("date"), F.col("hour").cast("int"))
+    if not found:
+        return old
+    return old.join(replaced, replaced.columns, "left_semi").join(rows.select("date", "hour"), ["date", "hour"], "left_anti")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -55,6 +65,7 @@ class Snapshots:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.made: list[str] = []
 
     def versions(self, committed: bool = True) -> list[int]:
         """Numbers of the complete versions, or of all that were begun."""
@@ -87,15 +98,12 @@ class Snapshots:
         nxt = (v[-1] + 1) if v else 1
         path = f"{self.root}/version={nxt:06d}"
         df.repartition(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+        self.made.append(path)
         return path
 
-    def remove_versions(self, paths: list[str]) -> None:
-        """Delete snapshot versions this process wrote earlier in the same run."""
-        for path in paths:
+    def drop_superseded(self) -> None:
+        """Delete all versions that this object wrote but the last, so that none keeps what a later one masks."""
+        for path in self.made[:-1]:
             fs, p = file_system(self.spark, path)
-            if fs.exists(p):
-                fs.delete(p, True)
-
-
-def stats_with_time(df: DataFrame, seconds: float | None) -> DataFrame:
-    return df.withColumn("processing_time", F.lit(seconds).cast("double"))
+            fs.delete(p, True)
+        self.made = self.made[-1:]

@@ -73,5 +73,34 @@ def test_a_day_run_warns_of_orphans(spark, small, tmp_path):
     out = J.Outputs(spark, str(tmp_path))
     J.run_days(spark, t, out, start, end)
     for name, query in (("unknown_customers", Q.orphan_customers), ("unknown_skus", Q.orphan_skus)):
-        assert (query(spark, small).count() > 0) == any((tmp_path / "warnings" / name).glob("date=*/hour=*/*.json"))
-    assert (tmp_path / "warnings").is_dir()
+        written = {(r["source_path"], r["line_no"]) for r in spark.read.json(out.warnings(name)).collect()}
+        assert written == {(r["source_path"], r["line_no"]) for r in query(spark, small).collect()} != set()
+
+
+def test_partitions_without_rows_get_no_folder_and_gone_hours_no_count(spark, small, tmp_path):
+    store = Tables(spark, small).customer_store
+    out = J.Outputs(spark, str(tmp_path))
+    J.process_customers(spark, feed(spark, [("03", GOOD), ("04", BAD)]), store, out)
+    folders = {kind: {p.name for p in (tmp_path / kind / "customers").glob("date=*/hour=*")} for kind in ("clean", "quarantine")}
+    assert folders == {"clean": {"hour=03"}, "quarantine": {"hour=04"}}
+    J.process_customers(spark, feed(spark, [("04", BAD)]), store, out)
+    stats = spark.read.schema(f"{J.STATS_SCHEMA}, date date").json(out.stats("customers")).collect()
+    assert [(r["hour"], r["processed"]) for r in stats] == [(4, 1)]
+
+
+def test_masking_reaches_the_written_records(spark, small, tmp_path):
+    out = J.Outputs(spark, str(tmp_path))
+    other = GOOD.replace("c1", "c3").replace("a@", "other@")
+    J.process_customers(spark, feed(spark, [("03", GOOD), ("03", other), ("04", BAD), ("05", other)]), Tables(spark, small).customer_store, out)
+
+    def files():
+        return {p for kind in ("clean", "quarantine") for p in (tmp_path / kind).glob("*/date=*/hour=*/*.gz")}
+
+    before = files()
+    J.mask_outputs(spark, out, spark.createDataFrame([("c1",), ("c2",)], "id string"))
+    clean = J.read_clean(spark, out, "customers", "id string, first_name string, email string").collect()
+    assert sorted((r["id"], r["hour"], r["first_name"]) for r in clean) == [("c1", 3, "ANONYMIZED"), ("c3", 3, "A"), ("c3", 5, "A")]
+    assert "a@example.com" not in {r["email"] for r in clean}
+    text = spark.read.text(out.quarantine("customers")).first()[0]
+    assert json.loads(text)["last_name"] == "ANONYMIZED" and json.loads(text)["_errors"]
+    assert {p.parent.name for p in before & files()} == {"hour=05"}
