@@ -185,27 +185,6 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def product(a: Column, b: Column) -> Column:
-    """Exact product of two results of ``to_decimal``; NULL from 10^20 up.
-
-    Multiplying the decimals themselves would leave six places, as their types
-    allow for more digits than a decimal holds.  So the significant digits are
-    multiplied as whole numbers and the places put back.  Only where these digits
-    do not fit is the result rounded."""
-    def digits(number: Column) -> tuple[Column, Column]:
-        plain = F.rtrim(number.cast("string"), F.lit("0"))
-        return F.replace(plain, F.lit("."), F.lit("")), F.length(F.substring_index(plain, ".", -1))
-
-    def multiplied(pair: Column) -> Column:
-        (x, x_places), (y, y_places) = digits(pair["a"]), digits(pair["b"])
-        whole = x.try_cast("decimal(19,0)") * y.try_cast("decimal(18,0)")
-        exact = F.concat(whole.cast("string"), F.lit("E-"), (x_places + y_places).cast("string"))
-        rounded = F.try_multiply(pair["a"], pair["b"])
-        return F.when(whole.isNotNull(), exact.try_cast("decimal(38,18)")).otherwise(rounded.try_cast("decimal(38,18)"))
-
-    return once(F.struct(a.alias("a"), b.alias("b")), multiplied)
-
-
 def to_double(text_col: Column) -> Column:
     return numeric_text(text_col).try_cast("double")
 
@@ -215,14 +194,3 @@ def decimal_text(dec: Column) -> Column:
     s = dec.cast("string")
     stripped = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
     return F.when(s.contains("."), stripped).otherwise(s)
-
-
-def amount_text(dec: Column) -> Column:
-    """A money amount with at least two decimals and no further trailing zeros."""
-    plain = decimal_text(dec)
-    return (
-        F.when(dec.isNull(), F.lit(None).cast("string"))
-        .when(~plain.contains("."), F.concat(plain, F.lit(".00")))
-        .when(plain.rlike(r"\.[0-9]$"), F.concat(plain, F.lit("0")))
-        .otherwise(plain)
-    )

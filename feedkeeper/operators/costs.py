@@ -2,11 +2,10 @@
 
 Each transaction is priced by its day's raw product dimension.  A day with
 no product rows at all falls back to the product snapshot as it stood at the
-start of that day; the choice is made per day, never per SKU.  The lookup is
-done on the distinct (date, sku) keys first, which collapses best-selling SKUs
-to one row per day, and then joined back to the lines; adaptive execution
-splits a hot key on the line side and broadcasts the priced keys when their
-measured size allows.
+start of that day; the choice is made per day, never per SKU.  The prices are a
+table with one row per day and SKU, joined to the lines, which are read once;
+adaptive execution splits a best-selling SKU on the line side and broadcasts
+the prices when their measured size allows.
 """
 
 from __future__ import annotations
@@ -14,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedkeeper.functions import amounts as A
 from feedkeeper.functions import records as R
 from feedkeeper.operators import dimensions as D
 from feedkeeper.operators import validation as V
 
-TOLERANCE = "0.01"
 MISMATCH_REASON = "Total cost does not match expected cost"
 
 
@@ -41,49 +40,6 @@ def unknown_customers(lines: DataFrame, store: DataFrame, customers: DataFrame)
             .where(~F.coalesce(F.col("_since") <= F.col("date"), F.lit(False))).drop("_since"))
 
 
-def priced_keys(keys: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
-    """(date, sku) keys with ``found`` and the price text for that day.
-
-    ``keys`` holds distinct (date, sku).  ``dim`` is the daily product
-    dimension; ``store`` and ``products`` give the as-of snapshot for days
-    without product data.
-    """
-    dim_dates = dim.select("date").distinct().withColumn("_has_dim", F.lit(True))
-    # One row per calendar day: bounded by the number of days, safe to broadcast.
-    k = keys.join(F.broadcast(dim_dates), "date", "left")
-    with_dim = (k.where(F.col("_has_dim"))
-                .join(dim.select("date", "sku", F.col("price").alias("_p"), F.lit(True).alias("_f")),
-                      ["date", "sku"], "left")
-                .select("date", "sku", F.coalesce("_f", F.lit(False)).alias("found"), F.col("_p").alias("price")))
-    no_dim = k.where(F.col("_has_dim").isNull()).select("date", "sku")
-    return with_dim.unionByName(snapshot_as_of(no_dim, store, products))
-
-
-def snapshot_as_of(keys: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
-    """Price of each (date, sku) key in the product snapshot at the start of that date.
-
-    An as-of lookup: probes and valid product records of the same SKU are
-    ordered by date (records of the probe's own date sort after it), and the
-    last value before each probe is carried forward.  A SKU's partition holds
-    at most a few records per day plus one probe per day.
-    """
-    valid = D.valid_product_rows(products).select(
-        "sku", "date", F.col("_order"), F.col("price").cast("string").alias("price"))
-    day_last = valid.groupBy("sku", "date").agg(F.max_by("price", "_order").alias("price"))
-    base = store.select("sku", F.lit(None).cast("date").alias("date"), F.col("price").cast("string").alias("price"),
-                        F.lit(0).alias("_kind"))
-    vals = day_last.select("sku", "date", "price", F.lit(2).alias("_kind"))
-    probes = keys.select("sku", "date", F.lit(None).cast("string").alias("price"), F.lit(1).alias("_kind"))
-    events = base.unionByName(vals).unionByName(probes).withColumn("_found", F.col("_kind") != 1)
-    w = Window.partitionBy("sku").orderBy(F.col("date").asc_nulls_first(), "_kind") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.withColumns({
-        "_last": F.last(F.when(F.col("_found"), F.struct("price")), ignorenulls=True).over(w),
-    })
-    return (carried.where(F.col("_kind") == 1)
-            .select("date", "sku", F.col("_last").isNotNull().alias("found"), F.col("_last.price").alias("price")))
-
-
 def priced_days(dates: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
     """``date, sku, found, price, category`` for every SKU with a price on each of ``dates``.
 
@@ -112,72 +68,48 @@ def priced_days(dates: DataFrame, dim: DataFrame, store: DataFrame, products: Da
     return dim_rows.unionByName(snap)
 
 
-def lookup_products(txns: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``found`` and ``price`` (text) to normalised lines with a non-null sku."""
+def lookup_products(txns: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``found``, ``price`` (text) and ``category`` to normalised lines with a non-null sku."""
     lines = txns.where(F.col("normalized") & F.col("sku").isNotNull())
-    keys = lines.select("date", "sku").distinct()
-    priced = priced_keys(keys, dim, store, products)
-    return lines.join(priced, ["date", "sku"], "left")
+    return lines.join(prices, ["date", "sku"], "left").withColumn("found", F.coalesce("found", F.lit(False)))
 
 
 def cost_check(priced_lines: DataFrame) -> DataFrame:
     """Add ``expected_cost, actual_cost, status, message`` to found, complete lines.
 
     Amounts are exact decimals from JSON numbers or numeric strings; a
-    difference of exactly one cent passes.  Amounts from 10^20 up do not fit a
-    decimal: they are compared as floating-point numbers and shown as such.
+    difference of exactly one cent passes.  Both costs are NULL where the
+    format is bad; a cost from 10^26 up fits the message, but not its column.
     """
-    texts = [F.col(c) for c in ("price", "quantity", "total_cost")]
-    price, qty, actual = map(R.to_decimal, texts)
-    rough_price, rough_qty, rough_actual = map(R.to_double, texts)
-    rough = rough_price * rough_qty
-    work = priced_lines.withColumns({
-        "_exp_exact": R.product(price, qty), "_act_exact": actual,
-        "_ok_format": rough.isNotNull() & rough_actual.isNotNull(),
-    })
-    cent = F.lit(TOLERANCE).cast("decimal(3,2)")
-    near = F.coalesce(F.abs(F.col("_exp_exact") - F.col("_act_exact")) <= cent, F.abs(rough - rough_actual) <= float(TOLERANCE))
-    work = work.withColumns({
-        "expected_cost": F.when(F.col("_ok_format"), F.col("_exp_exact")).cast("decimal(38,12)"),
-        "actual_cost": F.when(F.col("_ok_format"), F.col("_act_exact")).cast("decimal(38,12)"),
-        "status": F.when(~F.col("_ok_format"), F.lit("bad_format")).when(near, F.lit("ok")).otherwise(F.lit("mismatch")),
-    })
-    shown = [F.coalesce(R.amount_text(F.col(c)), x.cast("string")) for c, x in (("_act_exact", rough_actual), ("_exp_exact", rough))]
-    message = (F.when(F.col("status") == "bad_format", F.lit(V.COST_FORMAT))
-               .when(F.col("status") == "mismatch",
-                     F.concat(F.lit("Total cost "), shown[0], F.lit(" does not match expected cost "), shown[1])))
-    return work.withColumn("message", message).drop("_exp_exact", "_act_exact", "_ok_format")
-
-
-def reconcile_costs(txns: DataFrame, dim: DataFrame, store: DataFrame, products: DataFrame) -> DataFrame:
+    work = R.materialize(priced_lines, {"_expected": A.times(F.col("price"), F.col("quantity")), "_actual": A.plain(F.col("total_cost"))})
+    expected, actual = F.col("_expected"), F.col("_actual")
+    work = R.materialize(work, {"_near": A.near(expected, actual)})
+    status = F.when(F.col("_near").isNull(), "bad_format").when(F.col("_near"), "ok").otherwise("mismatch")
+    message = (F.when(F.col("_near").isNull(), F.lit(V.COST_FORMAT))
+               .when(~F.col("_near"), F.concat(F.lit("Total cost "), A.money(actual), F.lit(" does not match expected cost "), A.money(expected))))
+    return work.withColumns({
+        "expected_cost": F.when(F.col("_near").isNotNull(), expected).try_cast("decimal(38,12)"),
+        "actual_cost": F.when(F.col("_near").isNotNull(), actual).try_cast("decimal(38,12)"),
+        "status": status, "message": message,
+    }).drop("_expected", "_actual", "_near")
+
+
+def reconcile_costs(txns: DataFrame, prices: DataFrame) -> DataFrame:
     """Cost check of complete lines whose SKU is found for their day."""
-    priced = lookup_products(complete(txns), dim, store, products).where(F.col("found"))
-    return cost_check(priced)
+    return cost_check(lookup_products(complete(txns), prices).where(F.col("found")))
 
 
-def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame | None,
-                       products: DataFrame | None, dates: DataFrame | None = None,
-                       prices: DataFrame | None = None) -> DataFrame:
+def transaction_errors(txns: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``_errors`` and ``sku_found`` to every normalised transaction line.
 
     Order: ``Invalid JSON``, ``Could not normalize ...``, missing fields (and
-    nothing more), then the cost check when the SKU is found.  ``prices``
-    (``sku, found, price``, by ``date`` or for all days) gives the prices if it
-    is there.  With ``dates`` (the calendar days the lines may fall on, e.g.
-    the feed's distinct dates) they come from ``priced_days`` and the lines are
-    read once; otherwise from ``priced_keys``.
+    nothing more), then the cost check when the SKU is found.  ``prices`` holds
+    ``sku, found, price``, by ``date`` (see ``priced_days``) or for all days.
     """
     missing = V._errors(*[F.when(F.col(c).isNull(), F.lit(V.MISSING + c))
                           for c in ["transaction_id", "customer_id", "sku", "quantity", "total_cost"]])
     base = R.materialize(txns.withColumn("_missing", F.when(F.col("normalized"), missing)),
                          {"_comp": F.coalesce(F.col("normalized") & (F.size("_missing") == 0), F.lit(False))})
-    # One pass over the lines: the price of each distinct (date, sku) key of
-    # the complete lines is joined back to every line, and the errors are
-    # chosen per line.  The priced keys are small (days x catalogue).
-    if prices is None and dates is not None:
-        prices = priced_days(dates, dim, store, products)
-    elif prices is None:
-        prices = priced_keys(base.where(F.col("_comp")).select("date", "sku").distinct(), dim, store, products)
     priced = base.join(prices, [c for c in ("date", "sku") if c in prices.columns], "left").withColumn(
         "found", F.when(F.col("_comp"), F.coalesce("found", F.lit(False))))
     checked = cost_check(priced)
@@ -187,10 +119,31 @@ def transaction_errors(txns: DataFrame, dim: DataFrame | None, store: DataFrame
               .when(~F.col("normalized"), F.array(F.lit(V.NOT_NORMALIZED)))
               .when(~F.col("_comp"), F.col("_missing"))
               .otherwise(cost_err))
-    out = checked.withColumn("_errors", errors).drop("expected_cost", "actual_cost", "status", "message")
+    out = R.materialize(checked, {"_errors": errors}).drop("expected_cost", "actual_cost", "status", "message")
     return out.withColumnRenamed("found", "sku_found").drop("_missing", "_comp", "price")
 
 
+def validate_mixed(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``_errors`` to parsed lines of any kind by the rules for their ``record_type``.
+
+    A transaction is checked as given, so it must carry the canonical fields
+    itself.  A record of another type gets ``Unknown record type: <type>``.
+    """
+    rec, kind = F.col("rec"), F.col("record_type")
+    raw = {c: R.text(R.field(rec, c)) for c in ["transaction_id", "customer_id", "sku", "quantity", "total_cost"]}
+    is_sale = F.coalesce(kind == "transaction", F.lit(False))
+    sales = R.materialize(lines.where(is_sale), {"normalized": F.col("is_object"), **raw})
+    unknown = F.concat(F.lit("Unknown record type: "), F.coalesce(kind, F.lit("null")))
+    errors = (F.when(rec.isNull(), F.array(F.lit(V.INVALID_JSON)))
+              .when(kind == "customer", V.customer_errors(rec))
+              .when(kind == "product", V.product_errors(rec))
+              .when(kind == "erasure", V.erasure_errors(rec))
+              .otherwise(F.array(unknown)))
+    columns = [*lines.columns, "_errors"]
+    return transaction_errors(sales, prices).select(columns).unionByName(
+        lines.where(~is_sale).withColumn("_errors", errors).select(columns))
+
+
 def reason_of(message):
     """Cost mismatch messages count under one reason."""
     return F.when(message.startswith("Total cost ") & message.contains("does not match expected cost"),

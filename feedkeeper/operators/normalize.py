@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedkeeper.functions import amounts as A
 from feedkeeper.functions import records as R
 
 CANONICAL = ["transaction_id", "customer_id", "sku", "quantity", "total_cost"]
@@ -61,7 +62,8 @@ def item_source(rec: Column) -> tuple[Column, Column, Column]:
 
 
 def _product_text(price_text: Column, qty_text: Column) -> Column:
-    return R.once(R.product(R.to_decimal(price_text), R.to_decimal(qty_text)), R.decimal_text)
+    texts = F.struct(price_text.alias("price"), qty_text.alias("count"))
+    return R.once(texts, lambda pair: A.times(pair["price"], pair["count"]))
 
 
 def line_item_fields(item: Column) -> tuple[Column, Column, Column]:
@@ -161,9 +163,9 @@ def line_item_loss(df: DataFrame) -> DataFrame:
 
     def item_value(item: Column) -> Column:
         total_v, price_v, qty_v = R.path(item, "$.total"), R.path(item, "$.price"), R.path(item, "$.quantity")
-        qty = F.when(qty_v.isNotNull(), R.to_decimal(R.text(qty_v))).otherwise(F.lit(1).cast("decimal(38,18)"))
+        qty = F.when(qty_v.isNotNull(), R.text(qty_v)).otherwise(F.lit("1"))
         return F.when(total_v.isNotNull(), R.to_decimal(R.text(total_v)).cast("decimal(38,17)")) \
-            .otherwise(R.product(R.to_decimal(R.text(price_v)), qty).cast("decimal(38,17)"))
+            .otherwise(_product_text(R.text(price_v), qty).try_cast("decimal(38,17)"))
 
     work = df.withColumn("_arr", arr).where(F.coalesce(F.size("_arr") >= 2, F.lit(False)))
     rest = F.slice(F.col("_arr"), 2, F.size("_arr") - 1)

@@ -197,7 +197,7 @@ def process_transactions(spark: SparkSession, feed: DataFrame, products: DataFra
     prods = feeds.prepare(feeds.select_dates(products, None, end))
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(products, start, end)))
     dates = feeds.select_dates(feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
-    validated = C.transaction_errors(txns, dim, product_store, prods, dates=dates).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = C.transaction_errors(txns, C.priced_days(dates, dim, product_store, prods)).persist(StorageLevel.MEMORY_AND_DISK)
     write_warnings(out, validated, customer_store, feeds.prepare(feeds.select_dates(customers, None, end)))
     stats = write_feed_outputs(out, "transactions", validated, transaction_clean_value(), transaction_quarantine_value(), hour)
     return stats.select("date", "hour", "processed", "valid", "invalid")
@@ -314,7 +314,7 @@ def feed_stats(inputs, start: str, end: str, hour: int | None = None) -> list[Da
     products_upto = feeds.prepare(feeds.select_dates(inputs.product_feed, None, end))
     dim = D.daily_product_dim(feeds.prepare(feeds.select_dates(inputs.product_feed, start, end)))
     dates = feeds.select_dates(inputs.txn_feed, start, end).select(date_value(F.col("feed_date")).alias("date")).distinct()
-    tx = C.transaction_errors(txns, dim, inputs.product_store, products_upto, dates=dates)
+    tx = C.transaction_errors(txns, C.priced_days(dates, dim, inputs.product_store, products_upto))
     return [cust, prod, tx]
 
 

@@ -8,6 +8,8 @@ operators; the jobs that write outputs live in ``feedkeeper.plans.jobs``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,13 @@ def validated_transactions(t: Tables, start=None, end=None, hour=None) -> DataFr
     txns = normalized_transactions(t, start, end, hour)
     products_upto = t.prepared("product_feed", None, end)
     dim = product_dimension(t, start, end)
-    return C.transaction_errors(txns, dim, t.product_store, products_upto, dates=feed_dates(t.txn_feed, start, end))
+    return C.transaction_errors(txns, C.priced_days(feed_dates(t.txn_feed, start, end), dim, t.product_store, products_upto))
+
+
+def day_prices(t: Tables) -> DataFrame:
+    """The price of every SKU on each date of the transaction feed."""
+    products = t.prepared("product_feed")
+    return C.priced_days(feed_dates(t.txn_feed), D.daily_product_dim(products), t.product_store, products)
 
 
 def feed_dates(feed: DataFrame, start=None, end=None) -> DataFrame:
@@ -127,9 +135,7 @@ def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction line with its errors; lines of stray hour folders are priced by their date too."""
     t = Tables(spark, folder)
     txns = N.normalize(feeds.prepare(t.txn_feed, hours_only=False))
-    products = t.prepared("product_feed")
-    dim = D.daily_product_dim(products)
-    return C.transaction_errors(txns, dim, t.product_store, products, dates=feed_dates(t.txn_feed)) \
+    return C.transaction_errors(txns, day_prices(t)) \
         .select("source_path", "line_no", "_errors")
 
 
@@ -137,29 +143,10 @@ def validate_mixed(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the four feeds, validated by its record type; transactions
     are checked as given, without normalisation."""
     t = Tables(spark, folder)
-    cust = V.validate_customers(_all_hours(t, "customer_feed")).withColumn("record_type", F.lit("customer"))
-    prod = V.validate_products(_all_hours(t, "product_feed")).withColumn("record_type", F.lit("product"))
-    eras = V.validate_erasure_requests(_all_hours(t, "erasure_feed")).withColumn("record_type", F.lit("erasure"))
-    raw = _all_hours(t, "txn_feed")
-    rec = F.col("rec")
-    as_given = raw.withColumns({
-        "normalized": F.col("is_object"),
-        **{c: R.text(R.field(rec, c)) for c in N.CANONICAL},
-    })
-    missing = V.missing_fields(rec, N.CANONICAL)
-    txn_base = as_given.withColumn("_miss", missing)
-    ok = txn_base.where(F.col("is_object") & (F.size("_miss") == 0)).drop("_miss")
-    products = t.prepared("product_feed")
-    dim = D.daily_product_dim(products)
-    checked = C.transaction_errors(ok, dim, t.product_store, products, dates=feed_dates(t.txn_feed)) \
-        .select("source_path", "line_no", "_errors")
-    bad = txn_base.where(~F.col("is_object") | (F.size("_miss") > 0)).select(
-        "source_path", "line_no",
-        F.when(~F.col("is_object"), F.array(F.lit(V.INVALID_JSON))).otherwise(F.col("_miss")).alias("_errors"))
-    txn = checked.unionByName(bad).withColumn("record_type", F.lit("transaction"))
-    cols = ["record_type", "source_path", "line_no", "_errors"]
-    return cust.select(*cols).unionByName(prod.select(*cols)).unionByName(txn.select(*cols)) \
-        .unionByName(eras.select(*cols))
+    feeds_of = {"customer": "customer_feed", "product": "product_feed", "transaction": "txn_feed", "erasure": "erasure_feed"}
+    lines = [_all_hours(t, name).withColumn("record_type", F.lit(kind)) for kind, name in feeds_of.items()]
+    return C.validate_mixed(reduce(DataFrame.unionByName, lines), day_prices(t)) \
+        .select("record_type", "source_path", "line_no", "_errors")
 
 
 # ----------------------------------------------------------------- normalisation
@@ -247,19 +234,12 @@ def lookup_customers_by_email(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_products_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    products = t.prepared("product_feed")
-    priced = C.lookup_products(normalized_transactions(t), D.daily_product_dim(products), t.product_store, products)
-    return priced.select("source_path", "line_no", "sku", "found", "price")
-
-
-def _complete_priced(t: Tables) -> DataFrame:
-    products = t.prepared("product_feed")
-    return C.lookup_products(C.complete(normalized_transactions(t)), D.daily_product_dim(products),
-                             t.product_store, products)
+    return C.lookup_products(normalized_transactions(t), day_prices(t)).select("source_path", "line_no", "sku", "found", "price")
 
 
 def orphan_skus(spark: SparkSession, folder: str) -> DataFrame:
-    return _complete_priced(Tables(spark, folder)).where(~F.col("found")) \
+    t = Tables(spark, folder)
+    return C.lookup_products(C.complete(normalized_transactions(t)), day_prices(t)).where(~F.col("found")) \
         .select("source_path", "line_no", "transaction_id", "sku")
 
 
@@ -274,15 +254,13 @@ def orphan_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_costs(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    products = t.prepared("product_feed")
-    out = C.reconcile_costs(normalized_transactions(t), D.daily_product_dim(products), t.product_store, products)
+    out = C.reconcile_costs(normalized_transactions(t), day_prices(t))
     return out.select("source_path", "line_no", "sku", "expected_cost", "actual_cost", "status", "message")
 
 
 def cost_mismatch_by_sku(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    products = t.prepared("product_feed")
-    out = C.reconcile_costs(normalized_transactions(t), D.daily_product_dim(products), t.product_store, products)
+    out = C.reconcile_costs(normalized_transactions(t), day_prices(t))
     return C.cost_mismatch_by_sku(out)
 
 

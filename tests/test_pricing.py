@@ -1,27 +1,23 @@
-"""Day pricing: the one-pass price table against the per-key lookup."""
+"""Day pricing where some days have no product rows, against plain Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from feedkeeper.operators import costs as C
-from feedkeeper.operators import dimensions as D
 from feedkeeper.plans import queries as Q
 from feedkeeper.sources.tables import Tables
+from tests import brute as B
 
 
-def test_day_prices_match_key_lookup_with_days_missing(spark, medium):
-    t = Tables(spark, medium)
-    products = t.prepared("product_feed")
-    # Drop the product rows of some days, so those days fall back to the snapshot.
-    dim = D.daily_product_dim(products).where(~F.col("date").isin("2026-03-03", "2026-03-10", "2026-03-29"))
-    keys = (Q.normalized_transactions(t).where(F.col("sku").isNotNull())
-            .select("date", "sku").distinct())
-    by_key = {(r["date"], r["sku"]): (r["found"], r["price"])
-              for r in C.priced_keys(keys, dim, t.product_store, products).collect()}
-    days = C.priced_days(Q.feed_dates(t.txn_feed), dim, t.product_store, products)
-    joined = keys.join(days, ["date", "sku"], "left").select(
-        "date", "sku", F.coalesce("found", F.lit(False)).alias("found"), "price")
-    by_day = {(r["date"], r["sku"]): (r["found"], r["price"]) for r in joined.collect()}
-    assert by_day == by_key
-    assert any(not f for f, _ in by_key.values()) and any(f for f, _ in by_key.values())
+def test_days_without_products_use_the_snapshot(spark, small, tmp_path):
+    for name in ["txn_feed", "product_feed", "product_store"]:
+        table = pq.read_table(f"{small}/{name}.parquet")
+        if name == "product_feed":
+            table = table.filter(pa.array([d not in ("2026-03-03", "2026-03-10", "2026-03-29") for d in table["feed_date"].to_pylist()]))
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    folder = str(tmp_path)
+    dates = {r["feed_date"] for r in B.table(folder, "txn_feed")}
+    wanted = B.prices_by_day(B.table(folder, "product_feed"), B.table(folder, "product_store"), dates)
+    got = {(str(r["date"]), r["sku"]): B.amount(r["price"]) for r in Q.day_prices(Tables(spark, folder)).collect() if str(r["date"]) in dates}
+    assert got == {(date, sku): B.amount(price) for date, day in wanted.items() for sku, price in day.items()}
