@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedkeeper.functions.records import materialize
 from feedkeeper.operators.costs import reason_of
 
 STATS_COLUMNS = ["dataset", "date", "hour", "processed", "valid", "invalid"]
@@ -33,7 +34,9 @@ def quarantine_reasons(validated: list[DataFrame]) -> DataFrame:
     """Invalid lines per (dataset, date, reason); a line counts once per distinct reason."""
     out = None
     for df in validated:
-        part = (df.where(F.size("_errors") > 0)
+        # The filter and the reasons share one computed list.
+        part = (materialize(df.select("dataset", "date", F.col("_errors").alias("_found")), {"_errors": F.col("_found")})
+                .where(F.size("_errors") > 0)
                 .select("dataset", "date", F.explode(F.array_distinct(F.transform("_errors", reason_of))).alias("reason")))
         out = part if out is None else out.unionByName(part)
     return out.groupBy("dataset", "date", "reason").agg(F.count(F.lit(1)).alias("records"))

@@ -28,6 +28,7 @@ from feedkeeper.operators import validation as V
 from feedkeeper.sources import feeds
 from feedkeeper.plans import jobs as J
 from feedkeeper.session import new_work_dir
+from feedkeeper.sinks import topics
 from feedkeeper.sources.tables import Tables
 
 
@@ -567,12 +568,20 @@ def message_keys(spark: SparkSession, folder: str) -> DataFrame:
     return MSG.message_keys(_all_parsed_feeds(Tables(spark, folder)))
 
 
+def _published(spark: SparkSession, folder: str) -> str:
+    log = f"{new_work_dir(spark, 'topics')}/log"
+    topics.publish(MSG.outgoing(_all_parsed_feeds(Tables(spark, folder))), log)
+    return log
+
+
 def publish_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    return MSG.publish_messages(_all_parsed_feeds(Tables(spark, folder)))
+    """The messages of all feed files, written to their topics and read back."""
+    return topics.messages(spark, _published(spark, folder))
 
 
 def publish_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return MSG.publish_counts(_all_parsed_feeds(Tables(spark, folder)))
+    """Lines of each feed file that were written to its topic, and those that failed."""
+    return topics.counts(spark, _published(spark, folder))
 
 
 def lineage_columns(spark: SparkSession, folder: str) -> DataFrame:

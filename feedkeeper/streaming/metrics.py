@@ -2,23 +2,24 @@
 
 The metric rows are read as a stream; a six-hour lateness allowance on ``ts``
 bounds the state.  Each five-minute window is appended to the sink once the
-watermark passes its end; windows still open when the input ends are
-appended by a final flush that skips every window already emitted.
+watermark passes its end, and those still open when the input ends are closed
+by moving the watermark on.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedkeeper.operators import metrics as M
+from feedkeeper.sinks.files import file_system
 from feedkeeper.streaming.ingest import run_available
 
 METRIC_SCHEMA = ("ts timestamp, job string, dataset string, operation string, status string, "
                  "records bigint, seconds double")
 LATENESS = "6 hours"
+#: Later than any metric; its own window stays open.
+END = "9999-01-01 00:00:00"
 
 
 def rate_stream(metrics: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -31,19 +32,23 @@ def rate_stream(metrics: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def run_rate_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
-    """Run the windowed rate over ``source`` (metric files) and return every emitted window."""
-    reader = spark.readStream.schema(METRIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
-    if os.path.isfile(source):
-        # A single stored file: stream its folder, admitting only that file.
-        folder, name = os.path.split(source)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(source)
-    sink, flushed = f"{work}/windows", f"{work}/flushed"
-    run_available(rate_stream(stream), sink, f"{work}/checkpoint")
-    emitted = spark.read.parquet(sink)
-    # End of input: the windows the watermark has not closed yet.
-    rest = M.processing_rate(spark.read.schema(METRIC_SCHEMA).parquet(source)).join(
-        emitted.select("window_start", "dataset", "status"), ["window_start", "dataset", "status"], "left_anti")
-    rest.write.mode("overwrite").parquet(flushed)
-    return emitted.unionByName(spark.read.parquet(flushed))
+    """Run the windowed rate over ``source`` (a metric file or a folder of them) to its end and return every window.
+
+    When all files are read, one row from the far future moves the watermark
+    past every open window, so the stream itself closes each of them, once.  A
+    run that stopped goes on with the same ``work`` folder.
+    """
+    def metric_files(folder: str, name: str = "*") -> DataFrame:
+        return (spark.readStream.schema(METRIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
+                .option("pathGlobFilter", name).parquet(folder))
+
+    end, windows = f"{work}/end", f"{work}/windows"
+    files, path = file_system(spark, source)
+    metrics = metric_files(*source.rsplit("/", 1)) if files.getFileStatus(path).isFile() else metric_files(source)
+    spark.createDataFrame([], METRIC_SCHEMA).write.mode("ignore").parquet(end)
+    rates = rate_stream(metrics.unionByName(metric_files(end)))
+    run_available(rates, windows, f"{work}/checkpoint")
+    last = spark.range(1).select(*[F.lit(END if f.name == "ts" else None).cast(f.dataType).alias(f.name) for f in metrics.schema])
+    last.write.mode("append").parquet(end)
+    run_available(rates, windows, f"{work}/checkpoint")
+    return spark.read.parquet(windows)

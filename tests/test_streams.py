@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from feedkeeper.plans import queries as Q
 from feedkeeper.plans import streams as ST
+from feedkeeper.streaming.metrics import run_rate_stream
 from tests import brute as B
 from tests.helpers import assert_same
 
@@ -58,6 +59,14 @@ def test_rate_stream_equals_batch_rate(spark, small):
     assert_same(ST.processing_rate_stream(spark, small), Q.processing_rate(spark, small).toPandas())
 
 
+def test_a_rate_stream_run_again_repeats_no_window(spark, small, tmp_path):
+    source, work = str(tmp_path / "metrics"), str(tmp_path / "work")
+    spark.read.parquet(f"{small}/run_metrics.parquet").orderBy("ts").coalesce(1).write.option("maxRecordsPerFile", 200).parquet(source)
+    for _ in range(2):
+        windows = run_rate_stream(spark, source, work)
+        assert_same(windows, Q.processing_rate(spark, small).toPandas())
+
+
 def test_stream_products_only_valid_records_enter(spark, small):
     snapshot = {r["sku"] for r in ST.stream_products(spark, small).collect()}
     stored = {r["sku"] for r in B.table(small, "product_store")}
