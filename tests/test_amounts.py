@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from decimal import Decimal, localcontext
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from feedkeeper.functions import amounts as A
 
 NUMBERS = ["0", "-0.00", "1", "2", "-3", "19.99", " 39.98 ", "0.005", "99.94999999999999", "1e15", "1.5E+20", "-2.5e-7", ".5", "7.",
            "123456789012345678901234567890.123456789", "-99999999999999999999999999999999999999999", "0.00000000000000000000000000001",
-           "999999999", "999999.999999", "1000000000000000000", "1e-30", "00012.50"]
+           "999999999", "999999.999999", "1000000000000000000", "1e-30", "00012.50", "100.00", "-0.50", "0.0", "-20.10", "5\n", "-0"]
 NOT_NUMBERS = [None, "", "x", "NaN", "Infinity", "1e400", "1,5", "0x10", "1" * 2000]
 
 
@@ -46,3 +47,14 @@ def test_one_hundredth_is_near_and_a_little_more_is_not(spark):
 def test_money_has_two_places_at_least(spark):
     rows = spark.createDataFrame([("50",), ("59.9",), ("59.97",), ("0.125",), (None,)], "n string").select(A.money(F.col("n")).alias("m")).collect()
     assert [r["m"] for r in rows] == ["50.00", "59.90", "59.97", "0.125", None]
+
+
+def test_ordinary_amounts_take_a_fraction_of_the_time_of_unusual_ones(spark):
+    def seconds(text) -> float:
+        for _ in range(2):  # the first run compiles
+            start = time.perf_counter()
+            spark.range(0, 400_000, 1, 4).select(text.alias("n")).select(A.plain(F.col("n")).alias("n")).agg(F.max("n")).collect()
+        return time.perf_counter() - start
+
+    number = (F.col("id") / 100).cast("decimal(18,2)").cast("string")
+    assert 2 * seconds(number) < seconds(F.concat(number, F.lit("e0")))
