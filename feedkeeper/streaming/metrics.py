@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedkeeper.operators import metrics as M
 from feedkeeper.sinks.files import file_system
-from feedkeeper.streaming.ingest import run_available
+from feedkeeper.streaming.ingest import start_available
 
 METRIC_SCHEMA = ("ts timestamp, job string, dataset string, operation string, status string, "
                  "records bigint, seconds double")
@@ -31,6 +31,22 @@ def rate_stream(metrics: DataFrame, lateness: str = LATENESS) -> DataFrame:
                     (F.col("records") / F.lit(float(M.WINDOW_SECONDS))).alias("rate")))
 
 
+def run_rates(rates: DataFrame, windows: str, checkpoint: str) -> None:
+    """Run the rate stream over all input available now.
+
+    Its open windows are few, so their state has one part per core at most: each part costs every
+    batch a task and a file, however little it holds.
+    """
+    spark, setting = rates.sparkSession, "spark.sql.shuffle.partitions"
+    parts = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(parts), spark.sparkContext.defaultParallelism)))
+    try:
+        query = start_available(rates, windows, checkpoint)
+    finally:
+        spark.conf.set(setting, parts)
+    query.awaitTermination()
+
+
 def run_rate_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
     """Run the windowed rate over ``source`` (a metric file or a folder of them) to its end and return every window.
 
@@ -47,8 +63,8 @@ def run_rate_stream(spark: SparkSession, source: str, work: str, files_per_batch
     metrics = metric_files(*source.rsplit("/", 1)) if files.getFileStatus(path).isFile() else metric_files(source)
     spark.createDataFrame([], METRIC_SCHEMA).write.mode("ignore").parquet(end)
     rates = rate_stream(metrics.unionByName(metric_files(end)))
-    run_available(rates, windows, f"{work}/checkpoint")
+    run_rates(rates, windows, f"{work}/checkpoint")
     last = spark.range(1).select(*[F.lit(END if f.name == "ts" else None).cast(f.dataType).alias(f.name) for f in metrics.schema])
     last.write.mode("append").parquet(end)
-    run_available(rates, windows, f"{work}/checkpoint")
+    run_rates(rates, windows, f"{work}/checkpoint")
     return spark.read.parquet(windows)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from feedkeeper.plans import queries as Q
 from feedkeeper.plans import streams as ST
-from feedkeeper.streaming.metrics import run_rate_stream
+from feedkeeper.streaming.metrics import METRIC_SCHEMA, run_rate_stream
 from tests import brute as B
 from tests.helpers import assert_same
 
@@ -77,3 +77,18 @@ def test_stream_products_only_valid_records_enter(spark, small):
         if m["topic"] == "products" and obj is not None and isinstance(obj.get("_source_file"), str):
             valid.add(B.as_text(obj.get("sku")))
     assert snapshot - stored <= valid
+
+
+def test_state_of_the_rate_stream_has_one_part_per_core_at_most(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2)
+    rows = [(start + dt.timedelta(minutes=m), "batch", "customers", "validate", "valid", 1, 0.5) for m in range(20)]
+    spark.createDataFrame(rows, METRIC_SCHEMA).write.parquet(f"{tmp_path}/metrics")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        got = run_rate_stream(spark, f"{tmp_path}/metrics", f"{tmp_path}/work").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(r["records"] for r in got) == [5] * 4
+    assert len(list((tmp_path / "work/checkpoint/state/0").glob("[0-9]*"))) <= spark.sparkContext.defaultParallelism
