@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from feedkeeper.plans import queries as Q
 from feedkeeper.plans import streams as ST
 from feedkeeper.streaming.metrics import METRIC_SCHEMA, run_rate_stream
+from feedkeeper.streaming.source import deal_message_log
 from tests import brute as B
 from tests.helpers import assert_same
 
@@ -92,3 +93,11 @@ def test_state_of_the_rate_stream_has_one_part_per_core_at_most(spark, tmp_path)
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert sorted(r["records"] for r in got) == [5] * 4
     assert len(list((tmp_path / "work/checkpoint/state/0").glob("[0-9]*"))) <= spark.sparkContext.defaultParallelism
+
+
+def test_short_slices_of_a_log_are_dealt_to_all_streams(spark, tmp_path):
+    log = spark.range(0, 400, 1, 8).selectExpr("'customers' topic", "0 partition", "id offset", "'k' key", "'{}' value", "timestamp_seconds(id) timestamp")
+    streams = deal_message_log(log, f"{tmp_path}/messages", 20, 8)
+    assert len(streams) == 8
+    sizes = [spark.read.parquet(str(share)).count() for share in (tmp_path / "messages").glob("stream=*")]
+    assert sum(sizes) == 400 and max(sizes) <= 100
