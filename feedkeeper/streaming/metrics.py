@@ -47,16 +47,20 @@ def run_rates(rates: DataFrame, windows: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def run_rate_stream(spark: SparkSession, source: str, work: str, files_per_batch: int = 1) -> DataFrame:
+def run_rate_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1) -> DataFrame:
     """Run the windowed rate over ``source`` (a metric file or a folder of them) to its end and return every window.
 
     When all files are read, one row from the far future moves the watermark
     past every open window, so the stream itself closes each of them, once.  A
     run that stopped goes on with the same ``work`` folder.
+
+    Spark reads files by their modification time.  Where that is not the order of
+    their metrics, as in a table written by parallel tasks, let one batch take all files
+    (``files_per_batch=None``): rows are late only against earlier batches.
     """
     def metric_files(folder: str, name: str = "*") -> DataFrame:
-        return (spark.readStream.schema(METRIC_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch))
-                .option("pathGlobFilter", name).parquet(folder))
+        reader = spark.readStream.schema(METRIC_SCHEMA).option("pathGlobFilter", name)
+        return (reader.option("maxFilesPerTrigger", str(files_per_batch)) if files_per_batch else reader).parquet(folder)
 
     end, windows = f"{work}/end", f"{work}/windows"
     files, path = file_system(spark, source)

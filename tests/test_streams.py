@@ -101,3 +101,10 @@ def test_short_slices_of_a_log_are_dealt_to_all_streams(spark, tmp_path):
     assert len(streams) == 8
     sizes = [spark.read.parquet(str(share)).count() for share in (tmp_path / "messages").glob("stream=*")]
     assert sum(sizes) == 400 and max(sizes) <= 100
+
+
+def test_rate_stream_keeps_every_row_of_files_written_in_another_order(spark, tmp_path):
+    for day in (4, 3, 2):
+        row = (dt.datetime(2026, 3, day), "batch", "customers", "validate", "valid", day, 0.5)
+        spark.createDataFrame([row], METRIC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/run_metrics.parquet")
+    assert sorted(r["records"] for r in ST.processing_rate_stream(spark, str(tmp_path)).collect()) == [2, 3, 4]
