@@ -22,7 +22,6 @@ from feedkeeper.functions.pseudonym import pseudonymous_email
 from feedkeeper.operators import costs as C
 from feedkeeper.operators import dimensions as D
 from feedkeeper.operators import erasure as E
-from feedkeeper.operators import normalize as N
 from feedkeeper.operators import validation as V
 from feedkeeper.plans import jobs as J
 from feedkeeper.sinks.files import exists
@@ -117,7 +116,7 @@ class LandingRuns:
         lines = held.where(F.col("line_no") > 0)
         customers, products, transactions, requests = (lines.where(F.col("dataset") == d) for d in layout.DATASETS)
         dates = self.spark.createDataFrame([(d,) for d in days(start, end)], "date string").select(F.col("date").cast("date"))
-        priced = C.transaction_errors(N.normalize(transactions), C.priced_days(dates, D.daily_product_dim(products), self.products.read(state["products"]), products))
+        priced = C.transaction_errors(J.normalized_lines(transactions), C.priced_days(dates, D.daily_product_dim(products), self.products.read(state["products"]), products))
         requests = V.validate_erasure_requests(requests)
         record, quarantined, run = F.to_json("rec"), J.quarantine_value(), F.col("date").cast("string")
 

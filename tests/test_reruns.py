@@ -104,3 +104,10 @@ def test_masking_reaches_the_written_records(spark, small, tmp_path):
     text = spark.read.text(out.quarantine("customers")).first()[0]
     assert json.loads(text)["last_name"] == "ANONYMIZED" and json.loads(text)["_errors"]
     assert {p.parent.name for p in before & files()} == {"hour=05"}
+
+
+def test_only_lines_that_cannot_be_normalised_keep_their_record(spark, small):
+    lines = J.normalized_lines(Tables(spark, small).prepared("txn_feed"))
+    assert lines.where("normalized AND (rec IS NOT NULL OR line IS NOT NULL)").count() == 0
+    assert lines.where("NOT normalized AND rec IS NULL AND line IS NULL").count() == 0
+    assert lines.where("NOT normalized").count() > 0
