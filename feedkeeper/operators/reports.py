@@ -35,17 +35,22 @@ def record_key(dataset: str) -> Column:
     return F.when(R.truthy(value), R.text(value))
 
 
-def quarantine_backlog(validated: dict[str, DataFrame]) -> DataFrame:
-    """Every invalid record with the date on which a later valid one of the same key replaced it.
-
-    Only that date is wanted, so a record is compared with the last valid one of its key on its
-    own day, and otherwise with the days after it. Thus no key's records are ever sorted.
-    """
+def keyed_lines(validated: dict[str, DataFrame]) -> DataFrame:
+    """The validated lines of all datasets with their ``record_key``, errors and arrival order."""
     lines = None
     for dataset, rows in validated.items():
         part = rows.select(F.lit(dataset).alias("dataset"), "source_path", "line_no", "date", record_key(dataset).alias("record_key"), "_errors",
                            layout.arrival_struct().alias("_order"))
         lines = part if lines is None else lines.unionByName(part)
+    return lines
+
+
+def quarantine_backlog(lines: DataFrame) -> DataFrame:
+    """Every invalid record of ``keyed_lines`` with the date on which a later valid one of the same key replaced it.
+
+    Only that date is wanted, so a record is compared with the last valid one of its key on its
+    own day, and otherwise with the days after it. Thus no key's records are ever sorted.
+    """
     good = F.size("_errors") == 0
     key = ["dataset", "record_key"]
     days = lines.where(F.col("record_key").isNotNull()).groupBy(*key, "date").agg(F.max(F.when(good, F.col("_order"))).alias("_last"))

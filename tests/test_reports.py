@@ -90,3 +90,7 @@ def test_published_and_failed_lines_make_up_each_file(spark, medium):
     got = Q.publish_counts(spark, medium).collect()
     assert {r["source_path"]: [r["produced"], r["failed"]] for r in got} == want
     assert all(r["source_path"].endswith(f"/{r['topic']}.json.gz") for r in got)
+
+
+def test_backlog_validates_the_feeds_once(spark, small):
+    assert not [f for f in Q.quarantine_backlog(spark, small).inputFiles() if "_feed.parquet" in f]
