@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from feedkeeper.functions import layout
+from feedkeeper.functions import records as R
 from feedkeeper.functions.records import parse_record
 from feedkeeper.operators.costs import cost_check
 from feedkeeper.operators.messages import path_partition
@@ -62,6 +63,6 @@ def test_text_and_truth_of_every_json_type(spark):
     cases = {"null": (None, False), '""': ("", False), '"0"': ("0", True), '"false"': ("false", True), "0": ("0", False), "-0.0": ("0.0", False),
              "2.0": ("2.0", True), "1e2": ("100.0", True), "7": ("7", True), "2.50": ("2.5", True), "true": ("true", True), "false": ("false", False),
              "[]": ("[]", False), "[1]": ("[1]", True), "{}": ("{}", False), '{"b":1}': ('{"b":1}', True)}
-    rows = spark.createDataFrame([(v, f'{{"a":{v}}}') for v in cases], "v string, line string").withColumn("rec", R.parse_record(F.col("line")))
+    rows = spark.createDataFrame([(v, f'{{"a":{v}}}') for v in cases], "v string, line string").withColumn("rec", parse_record(F.col("line")))
     value = R.field(F.col("rec"), "a")
     assert {r["v"]: (r["text"], r["truth"]) for r in rows.select("v", R.text(value).alias("text"), R.truthy(value).alias("truth")).collect()} == cases
